@@ -57,3 +57,19 @@ def parse_integer(text) -> Column:
 def finite(x) -> Column:
     """Null for NaN, the value otherwise (as double)."""
     return F.nanvl(_col(x).cast("double"), F.lit(None).cast("double"))
+
+
+def ntz_as_utc_instant(ts) -> Column:
+    """A wall-clock timestamp (without zone) as the instant it names in UTC.
+
+    Exact and independent of the session time zone: built from the date and
+    the clock fields rather than by a zone-dependent cast.
+    """
+    t = _col(ts)
+    micros = (
+        F.unix_date(F.to_date(t)).cast("long") * 86_400_000_000
+        + F.hour(t).cast("long") * 3_600_000_000
+        + F.minute(t).cast("long") * 60_000_000
+        + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    )
+    return F.timestamp_micros(micros)

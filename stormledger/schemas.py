@@ -113,3 +113,19 @@ LOADED_FACT_COLUMNS = ["id", "city_id", "city_name"] + FACT_COLUMNS[2:]
 
 # Risk levels, lowest first, exactly as stored.
 RISK_LEVELS = ["faible", "modere", "eleve", "critique"]
+
+FETCH_RESPONSES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lng", T.DoubleType()),
+        T.StructField("admin_name", T.StringType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
