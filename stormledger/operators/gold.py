@@ -85,3 +85,20 @@ RISK_SCORE_DISTRIBUTION_SQL = f"""
 SELECT risk_score, risk_level, COUNT(*) AS rows, COUNT(*) / SUM(COUNT(*)) OVER () AS share
 FROM ({GOLD_FROM_SILVER_SQL}) GROUP BY 1, 2
 """
+
+CRITICAL_ALERTS_SQL = f"""
+SELECT city, date, MIN(extracted_at) AS alerted_at,
+       arg_min(risk_score, (extracted_at, -risk_score)) AS risk_score
+FROM ({GOLD_FROM_SILVER_SQL}) WHERE risk_level = 'critique'
+GROUP BY city, date
+"""
+
+GOLD_TO_FACT_ROWS_SQL = f"""
+SELECT d.city_id, g.date AS forecast_date,
+  CAST(g.temperature_max AS DECIMAL(4,1)) AS temp_max, CAST(g.temperature_min AS DECIMAL(4,1)) AS temp_min,
+  CAST(g.precipitation_sum AS DECIMAL(5,1)) AS precipitation_sum,
+  CAST(trunc(g.precipitation_probability_max) AS INTEGER) AS precipitation_probability_max,
+  CAST(g.wind_speed_max AS DECIMAL(5,1)) AS wind_speed_max, CAST(g.wind_gusts_max AS DECIMAL(5,1)) AS wind_gusts_max,
+  g.weather_code, CAST(g.risk_score AS DECIMAL(5,2)) AS risk_score, g.risk_level
+FROM ({GOLD_FROM_SILVER_SQL}) g JOIN dim_cities d ON g.city = d.city_name
+"""

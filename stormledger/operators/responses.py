@@ -120,3 +120,41 @@ def bronze_from_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("outcome").alias("reason"),
     )
     return kept, rejected
+
+
+# DuckDB's JSON functions judge validity of the whole body, like try_parse_json.
+_OUTCOME_SQL = """
+CASE WHEN status_code IS NULL THEN 'no_response'
+     WHEN status_code <> 200 THEN 'http_error'
+     WHEN body IS NULL OR NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'invalid_body'
+     WHEN NOT json_exists(body, '$.daily') THEN 'missing_daily'
+     ELSE 'ok' END
+"""
+
+SPLIT_FETCH_RESPONSES_SQL = f"""
+SELECT response_id, request_id, {_OUTCOME_SQL} AS outcome FROM fetch_responses
+"""
+
+FETCH_FAILURE_SUMMARY_SQL = f"""
+SELECT outcome, status_code, COUNT(*) AS attempts, COUNT(DISTINCT request_id) AS requests,
+       COUNT(DISTINCT city) AS cities
+FROM (SELECT *, {_OUTCOME_SQL} AS outcome FROM fetch_responses)
+GROUP BY 1, 2
+"""
+
+FETCH_RETRY_OUTCOMES_SQL = f"""
+WITH r AS (SELECT *, {_OUTCOME_SQL} AS outcome FROM fetch_responses)
+SELECT request_id,
+       arg_max(city, (attempt, requested_at)) AS city,
+       COUNT(*) AS attempts, MAX(attempt) AS last_attempt,
+       arg_max(status_code, (attempt, requested_at)) AS final_status,
+       arg_max(outcome, (attempt, requested_at)) AS final_outcome,
+       bool_or(outcome = 'ok') AS succeeded,
+       MIN(requested_at) AS first_requested_at, MAX(requested_at) AS last_requested_at
+FROM r GROUP BY request_id
+"""
+
+HOURLY_FETCH_COUNTS_SQL = f"""
+SELECT date_trunc('hour', requested_at) AS window_start, {_OUTCOME_SQL} AS outcome, COUNT(*) AS attempts
+FROM fetch_responses GROUP BY 1, 2
+"""
