@@ -23,6 +23,9 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
+# A null marker that no text contains, so that only unquoted empty fields
+# (which the parser itself reports as missing) read as null.
+NEVER_TEXT = "\u0000"
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -50,11 +53,14 @@ def read_csv_by_name(
     encoding: str = "UTF-8",
     multiline: bool = False,
     required: list[str] | None = None,
+    keep_empty_text: bool = False,
 ) -> DataFrame:
     """Reads a headed CSV binding columns by header name.
 
     Known columns get their type from ``schema``; extra columns are kept as
     text after the known ones.  Fails when a ``required`` column is missing.
+    An unquoted empty field is null; a quoted empty field (``""``) is null
+    too unless ``keep_empty_text``, which keeps it as empty text.
     """
     header = csv_header(spark, path, encoding)
     if required and not set(required).issubset(header):
@@ -67,6 +73,7 @@ def read_csv_by_name(
         .options(**CSV_READ_OPTIONS)
         .option("encoding", encoding)
         .option("multiLine", str(multiline).lower())
+        .option("nullValue", NEVER_TEXT if keep_empty_text else "")
         .csv(path)
     )
     known = [f.name for f in schema.fields if f.name in header]
@@ -79,7 +86,7 @@ def write_silver_csv(silver: DataFrame, path: str) -> None:
 
 
 def read_silver_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv_by_name(spark, path, SILVER)
+    return read_csv_by_name(spark, path, SILVER, keep_empty_text=True)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
