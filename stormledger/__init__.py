@@ -19,3 +19,11 @@ streaming  Structured Streaming versions of ingest, flatten, upsert and
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code that runs in tasks (the NFC helper, the fetch job) is shipped
+# with its definitions, so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
