@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optionally signed decimal with optional exponent, white space around allowed.
-DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
-# 'inf' or 'infinity' in any case, optionally signed.
-INFINITY_PATTERN = r"^\s*([+-]?)(?i:inf|infinity)\s*$"
+# White space ignored around a number.
+WHITE_SPACE = " \t\n\r\f\u000b"
+# The only characters a plain decimal with exponent may contain.  Text made
+# only of these either parses as such a decimal or fails the cast; forms the
+# JVM would also accept ('1d', '2f', '0x1p3', 'NaN') contain other letters.
+DECIMAL_CHARS = "0123456789+-.eE"
+# Infinity spellings, lower-cased and without sign.
+INFINITY_WORDS = ["inf", "infinity"]
 # An integer numeral, optionally signed.
 INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 
@@ -23,10 +27,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _decimal_value(text) -> Column:
+    """The value of a plain decimal (optional sign and exponent), else null."""
+    core = F.btrim(_col(text), F.lit(WHITE_SPACE))
+    plain = (core != "") & (F.translate(core, DECIMAL_CHARS, "") == "")
+    return F.when(plain, core.try_cast("double"))
+
+
+def _infinity_value(text) -> Column:
+    core = F.lower(F.btrim(_col(text), F.lit(WHITE_SPACE)))
+    unsigned = F.regexp_replace(core, r"^[+-]", "")
+    return F.when(
+        unsigned.isin(INFINITY_WORDS),
+        F.when(core.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
+    )
+
+
 def is_number_text(text) -> Column:
     """True when the text is a decimal number or an infinity; null for null."""
     t = _col(text)
-    return t.rlike(DECIMAL_PATTERN) | t.rlike(INFINITY_PATTERN)
+    return F.when(t.isNotNull(), F.coalesce(_decimal_value(t), _infinity_value(t)).isNotNull())
 
 
 def parse_number(text) -> Column:
@@ -34,13 +54,7 @@ def parse_number(text) -> Column:
 
     ``NaN`` is not a number here and so becomes null like other junk.
     """
-    t = _col(text)
-    core = F.regexp_extract(t, DECIMAL_PATTERN, 1)
-    sign = F.regexp_extract(t, INFINITY_PATTERN, 1)
-    return (
-        F.when(t.rlike(DECIMAL_PATTERN), core.try_cast("double"))
-        .when(t.rlike(INFINITY_PATTERN), F.when(sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-    )
+    return F.coalesce(_decimal_value(text), _infinity_value(text))
 
 
 def parse_measure(text) -> Column:

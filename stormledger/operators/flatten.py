@@ -51,37 +51,28 @@ def silver_from_bronze(bronze: DataFrame) -> DataFrame:
 def junk_cell_report(bronze: DataFrame) -> DataFrame:
     """Per variable: cells, padded, null, junk and numeric counts.
 
-    One aggregation pass computes all 7 x 5 counters on the flattened text,
-    then a single row is unpivoted, instead of exploding every cell 7 times.
+    Counted per Bronze row with array functions over the first ``size(time)``
+    elements of each array, then summed: no row is exploded into cells, and
+    the single aggregated row is unpivoted at the end.
     """
     daily = F.col("raw_response.daily")
-    flat = bronze.select(
-        F.inline(
-            F.transform(
-                daily["time"],
-                lambda t, i: F.struct(
-                    *[
-                        F.struct(
-                            (F.coalesce(F.size(daily[v]), F.lit(0)) <= i).alias("padded"),
-                            F.get(daily[v], i).alias("value"),
-                        ).alias(v)
-                        for v in DAILY_VARIABLES
-                    ]
-                ),
-            )
-        )
-    )
-    aggs = [F.count(F.lit(1)).alias("cells")]
+    n = F.coalesce(F.size(daily["time"]), F.lit(0))
+    n = F.when(n < 0, 0).otherwise(n)
+    per_row = [n.alias("cells")]
     for v in DAILY_VARIABLES:
-        padded = F.col(f"{v}.padded")
-        value = F.col(f"{v}.value")
-        aggs += [
-            F.count_if(padded).alias(f"{v}__padded"),
-            F.count_if(~padded & value.isNull()).alias(f"{v}__nulls"),
-            F.count_if(~padded & value.isNotNull() & ~is_number_text(value)).alias(f"{v}__junk"),
-            F.count_if(~padded & is_number_text(value)).alias(f"{v}__numeric"),
+        arr = daily[v]
+        within = F.coalesce(F.slice(arr, 1, n), F.array().cast("array<string>"))
+        present = F.size(within)
+        nulls = F.size(F.filter(within, lambda x: x.isNull()))
+        numeric = F.size(F.filter(within, lambda x: F.coalesce(is_number_text(x), F.lit(False))))
+        per_row += [
+            (n - present).alias(f"{v}__padded"),
+            nulls.alias(f"{v}__nulls"),
+            (present - nulls - numeric).alias(f"{v}__junk"),
+            numeric.alias(f"{v}__numeric"),
         ]
-    totals = flat.agg(*aggs)
+    counted = bronze.where(daily["time"].isNotNull()).select(*per_row)
+    totals = counted.agg(*[F.sum(c).cast("bigint").alias(c) for c in counted.columns])
     rows = F.array(
         *[
             F.struct(
@@ -95,4 +86,7 @@ def junk_cell_report(bronze: DataFrame) -> DataFrame:
             for v in DAILY_VARIABLES
         ]
     )
-    return totals.select(F.inline(rows))
+    return totals.select(F.inline(rows)).select(
+        "measure",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["cells", "padded", "nulls", "junk", "numeric"]],
+    )

@@ -28,8 +28,12 @@ SELECTION_DATES = [_dt.date(2025, 6, 1), _dt.date(2025, 6, 30)]
 SELECTION_LEVELS = ["eleve", "critique"]
 
 
+# Tables whose rows carry raw payloads; work on them is CPU-bound parsing.
+PAYLOAD_TABLES = {"bronze_forecasts", "fetch_responses"}
+
+
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
-    return read_table(spark, d, name)
+    return read_table(spark, d, name, spread=name in PAYLOAD_TABLES)
 
 
 def _star(spark: SparkSession, d: str) -> DataFrame:

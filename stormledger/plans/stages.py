@@ -76,13 +76,13 @@ def run_gold(silver: DataFrame, out_dir: str) -> str:
 
 def bronze_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded responses to Bronze; returns the stored Bronze records."""
-    out = run_bronze(read_table(spark, tables_dir, "fetch_responses"), work_dir(spark, "bronze"))
+    out = run_bronze(read_table(spark, tables_dir, "fetch_responses", spread=True), work_dir(spark, "bronze"))
     return read_bronze_records(spark, out.bronze_path)
 
 
 def silver_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored Bronze to Silver CSV and Parquet; returns the Parquet rows."""
-    out = run_silver(read_table(spark, tables_dir, "bronze_forecasts"), work_dir(spark, "silver"))
+    out = run_silver(read_table(spark, tables_dir, "bronze_forecasts", spread=True), work_dir(spark, "silver"))
     return spark.read.schema(SILVER).parquet(out.parquet_path)
 
 
@@ -110,7 +110,7 @@ def bronze_to_warehouse_refresh(
     was; the returned rows are then the unchanged fact table.
     """
     out_dir = work_dir(spark, "refresh")
-    silver_out = run_silver(read_table(spark, tables_dir, "bronze_forecasts"), out_dir)
+    silver_out = run_silver(read_table(spark, tables_dir, "bronze_forecasts", spread=True), out_dir)
     silver = spark.read.schema(SILVER).parquet(silver_out.parquet_path)
     run_gold(silver, out_dir)
     w = warehouse_from_tables(spark, tables_dir)

@@ -21,5 +21,17 @@ def stream_path(tables_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table as a DataFrame.
+
+    ``spread`` is for CPU-heavy work on payload tables: when the scan yields
+    fewer partitions than the cluster's default parallelism (a small file
+    with one row group), rows are spread round-robin over that many tasks.
+    Large inputs already scan in many partitions and are left as they are.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
