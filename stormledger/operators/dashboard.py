@@ -111,8 +111,11 @@ def kpi_by_filter(view: DataFrame, filters: DataFrame) -> DataFrame:
     per filter.  Work grows with the rows each selection keeps, never with
     filters x rows.
     """
+    # Explicit not-null filters keep both join branches' plans identical, so
+    # the cells are computed once and the exchange is reused.
     cells = (
-        view.groupBy("city_name", "forecast_date", "risk_level")
+        view.where(F.col("city_name").isNotNull() & F.col("forecast_date").isNotNull())
+        .groupBy("city_name", "forecast_date", "risk_level")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.max("temp_max").alias("max_temp"),
