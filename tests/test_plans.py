@@ -29,7 +29,8 @@ def test_scoring_stays_in_codegen(spark, sf001):
     df = reports.risk_category_counts(spark, sf001)
     df.collect()
     p = plan(df)
-    assert "EvalPython" not in p and "WholeStageCodegen" in p
+    assert "EvalPython" not in p
+    assert "* HashAggregate" in p and "* Project" in p
 
 
 def test_hottest_is_a_top_k(spark, sf001):
