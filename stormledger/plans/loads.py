@@ -42,10 +42,21 @@ def validate(gold: DataFrame) -> DataFrame:
     return gold
 
 
-def star_load(warehouse: Warehouse, silver: DataFrame, loaded_at: dt.datetime, label: str | None = None) -> Run:
-    """Upsert one Silver batch into the current run and publish a new run."""
+def star_load(
+    warehouse: Warehouse,
+    silver: DataFrame,
+    loaded_at: dt.datetime,
+    label: str | None = None,
+    validated: bool = False,
+) -> Run:
+    """Upsert one Silver batch into the current run and publish a new run.
+
+    ``validated`` skips the rule check for a batch already checked.
+    """
     dim, fact = warehouse.read()
-    gold = validate(gold_from_silver(silver))
+    gold = gold_from_silver(silver)
+    if not validated:
+        validate(gold)
     run = warehouse.begin(label or f"load {loaded_at.isoformat()}")
     new_dim = warehouse.write_dim(run, wh.upsert_city_dimension(dim, silver).drop("is_new"))
     batch = wh.reduce_gold_batch(gold, new_dim)
@@ -63,18 +74,28 @@ def sequential_loads(warehouse: Warehouse, silver: DataFrame, stamp_hour: int =
 
     A run is the Silver rows fetched on one calendar date, stamped with that
     date at ``stamp_hour``.  Runs already published (by label) are skipped, so
-    a restart resumes at the first run not yet published.
+    a restart resumes at the first run not yet published.  A run the
+    warehouse rules reject is reported under ``rejected/`` and stops the
+    replay; the previous run stays current.
     """
     day = F.to_date("extracted_at")
     days = [r[0] for r in silver.select(day.alias("d")).distinct().orderBy("d").collect()]
+    # One pass finds every run that breaks a rule; runs before the first
+    # such run load without checking again.
+    violations = wh.batch_violations(gold_from_silver(silver)).withColumn("_day", day)
+    bad_days = {r[0] for r in violations.select("_day").distinct().collect()}
     done = warehouse.labels()
     runs = []
     for d in days:
         label = f"run {d.isoformat()}"
         if label in done:
             continue
+        if d in bad_days:
+            report = f"{warehouse.root}/rejected/{d.isoformat()}-{len(warehouse.runs())}"
+            violations.where(F.col("_day") == F.lit(d)).drop("_day").write.mode("errorifexists").parquet(report)
+            break
         loaded_at = dt.datetime.combine(d, dt.time(stamp_hour))
-        runs.append(star_load(warehouse, silver.where(day == F.lit(d)), loaded_at, label))
+        runs.append(star_load(warehouse, silver.where(day == F.lit(d)), loaded_at, label, validated=True))
     return runs
 
 

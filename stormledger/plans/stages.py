@@ -22,7 +22,9 @@ from stormledger.plans.loads import (
     star_load,
     warehouse_from_tables,
 )
-from stormledger.schemas import SILVER
+from stormledger.schemas import FETCH_RESPONSES, SILVER
+from stormledger.sources.fetch import FetchJob, fetch_forecasts
+from stormledger.sources.locations import read_locations
 from stormledger.session import work_dir
 from stormledger.sources import files
 from stormledger.sources.tables import read_table
@@ -43,6 +45,25 @@ def run_bronze(responses_df: DataFrame, out_dir: str) -> BronzeOutput:
     return out
 
 
+def run_extraction(
+    spark: SparkSession,
+    locations_path: str,
+    out_dir: str,
+    job: FetchJob | None = None,
+    partitions: int = 8,
+) -> BronzeOutput:
+    """City list CSV to fetched responses to Bronze.
+
+    Responses are written once and read back before being split, so a
+    retried fetch task never reaches Bronze twice.
+    """
+    responses_path = f"{out_dir}/responses"
+    fetch_forecasts(read_locations(spark, locations_path), job, partitions).write.mode("errorifexists").parquet(
+        responses_path
+    )
+    return run_bronze(spark.read.schema(FETCH_RESPONSES).parquet(responses_path), out_dir)
+
+
 def read_bronze_records(spark: SparkSession, path: str) -> DataFrame:
     """Bronze JSON Lines as records (fetch time typed back to a timestamp)."""
     lines = spark.read.schema(files.BRONZE_LINE).json(path)

@@ -60,3 +60,17 @@ def test_fetch_outcomes(spark):
     assert ("Eyre", "no_response") in reasons
     outcomes = split_fetch_responses(responses).groupBy("outcome").count().collect()
     assert sum(r[1] for r in outcomes) == 13
+
+
+def test_extraction_job_writes_bronze(spark, tmp_path):
+    csv = tmp_path / "cities.csv"
+    csv.write_text("city,lat,lng,admin_name\n" + "".join(f"{c},{i}.0,{-i}.0,North\n" for i, c in enumerate(SCRIPTS)),
+                   encoding="utf-8")
+    from stormledger.plans.stages import read_bronze_records, run_extraction
+
+    job = FetchJob(transport_factory=scripted_transport, policy=RetryPolicy(pause_s=0.0),
+                   context_cols=("city",), sleep=lambda s: None)
+    out = run_extraction(spark, str(csv), str(tmp_path / "out"), job, partitions=2)
+    bronze = read_bronze_records(spark, out.bronze_path).collect()
+    assert [(r.city, r.n_days, r.admin_name) for r in bronze] == [("Alder", 1, "North")]
+    assert spark.read.parquet(out.rejected_path).count() == 10
