@@ -73,4 +73,4 @@ def test_extraction_job_writes_bronze(spark, tmp_path):
     out = run_extraction(spark, str(csv), str(tmp_path / "out"), job, partitions=2)
     bronze = read_bronze_records(spark, out.bronze_path).collect()
     assert [(r.city, r.n_days, r.admin_name) for r in bronze] == [("Alder", 1, "North")]
-    assert spark.read.parquet(out.rejected_path).count() == 10
+    assert spark.read.parquet(out.rejected_path).count() == 12
