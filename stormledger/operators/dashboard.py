@@ -104,20 +104,20 @@ def kpi_by_filter(view: DataFrame, filters: DataFrame) -> DataFrame:
     """Headline figures for every saved selection, without a cross join.
 
     The view is first reduced to cells of (city, date, level), whose partial
-    figures merge exactly.  A selection with a city list is joined to cells on
-    the city name; one without is joined on the dates it spans (the date range,
-    clipped to the view's bounds, or every date of the view).  Date and level
-    conditions are then ordinary filters, and the figures are re-aggregated
-    per filter.  Work grows with the rows each selection keeps, never with
-    filters x rows.
+    figures merge exactly.  A selection with a city list is joined to the
+    cells of its cities.  A selection without one is joined on the dates it
+    spans (its date range clipped to the view's bounds, or every date): its
+    maxima, counts and peak come from per-(date, level) partials, and only
+    the distinct-city count reads the slim (date, level, city) keys.  Level
+    and date conditions are ordinary filters.  Work grows with the cells
+    each selection keeps, never with filters x rows.
     """
-    # Explicit not-null filters keep both join branches' plans identical, so
-    # the cells are computed once and the exchange is reused.
     cells = (
         view.where(F.col("city_name").isNotNull() & F.col("forecast_date").isNotNull())
         .groupBy("city_name", "forecast_date", "risk_level")
         .agg(
             F.count(F.lit(1)).alias("rows"),
+            F.sum(F.when(~F.col("risk_level").eqNullSafe("faible"), 1).otherwise(0)).alias("risky"),
             F.max("temp_max").alias("max_temp"),
             F.max("precipitation_sum").alias("max_precip"),
             F.min(_peak_key()).alias("peak"),
@@ -135,41 +135,50 @@ def kpi_by_filter(view: DataFrame, filters: DataFrame) -> DataFrame:
         F.coalesce(F.col("levels"), F.array().cast("array<string>")).alias("levels"),
     ).withColumn("ranged", F.size("dates") == 2)
     f = f.withColumn("d1", F.get("dates", 0)).withColumn("d2", F.get("dates", 1))
+    in_range = (F.col("forecast_date") >= F.col("d1")) & (F.col("forecast_date") <= F.col("d2"))
+    keep = (~F.col("ranged") | F.coalesce(in_range, F.lit(False))) & (
+        (F.size("levels") == 0) | F.coalesce(F.array_contains("levels", F.col("risk_level")), F.lit(False))
+    )
+    figures = [
+        F.max("max_temp").alias("max_temp"),
+        F.max("max_precip").alias("max_precip"),
+        F.sum("risky").alias("risky_periods"),
+        F.min("peak").alias("peak"),
+    ]
 
     by_city = (
         f.where(F.size("cities") > 0)
         .select("filter_id", "ranged", "d1", "d2", "levels", F.explode(F.array_distinct("cities")).alias("city_name"))
         .join(cells, "city_name")
+        .where(keep)
+        .groupBy("filter_id")
+        .agg(F.count_distinct("city_name").alias("city_count"), *figures)
     )
+
     start = F.when(F.col("ranged"), F.greatest(F.col("d1"), F.lit(lo))).otherwise(F.lit(lo))
     stop = F.when(F.col("ranged"), F.least(F.col("d2"), F.lit(hi))).otherwise(F.lit(hi))
-    by_date = (
+    days = (
         f.where(F.size("cities") == 0)
         .where(start <= stop)
-        .select(
-            "filter_id",
-            "ranged",
-            "d1",
-            "d2",
-            "levels",
-            F.explode(F.sequence(start, stop)).alias("forecast_date"),
-        )
-        .join(cells, "forecast_date")
-    )
-    cols = ["filter_id", "ranged", "d1", "d2", "levels", "city_name", "forecast_date", "risk_level", "rows", "max_temp", "max_precip", "peak"]
-    kept = by_city.select(*cols).unionByName(by_date.select(*cols))
-    in_range = (F.col("forecast_date") >= F.col("d1")) & (F.col("forecast_date") <= F.col("d2"))
-    kept = kept.where(
-        (~F.col("ranged") | F.coalesce(in_range, F.lit(False)))
-        & ((F.size("levels") == 0) | F.coalesce(F.array_contains("levels", F.col("risk_level")), F.lit(False)))
+        .select("filter_id", "ranged", "d1", "d2", "levels", F.explode(F.sequence(start, stop)).alias("forecast_date"))
     )
-    out = kept.groupBy("filter_id").agg(
-        F.count_distinct("city_name").alias("city_count"),
+    day_cells = cells.groupBy("forecast_date", "risk_level").agg(
         F.max("max_temp").alias("max_temp"),
         F.max("max_precip").alias("max_precip"),
-        F.sum(F.when(~F.col("risk_level").eqNullSafe("faible"), F.col("rows")).otherwise(0)).alias("risky_periods"),
+        F.sum("risky").alias("risky"),
         F.min("peak").alias("peak"),
     )
+    day_figures = days.join(day_cells, "forecast_date").where(keep).groupBy("filter_id").agg(*figures)
+    city_keys = cells.select("forecast_date", "risk_level", "city_name")
+    day_counts = (
+        days.join(city_keys, "forecast_date")
+        .where(keep)
+        .groupBy("filter_id")
+        .agg(F.count_distinct("city_name").alias("city_count"))
+    )
+    by_date = day_counts.join(day_figures, "filter_id")
+
+    out = by_city.unionByName(by_date)
     return out.select("filter_id", "city_count", "max_temp", "max_precip", "risky_periods", *_kpi_from_peak())
 
 
