@@ -35,7 +35,7 @@ def risk_score_distribution(gold: DataFrame) -> DataFrame:
     return per_score.withColumn("share", F.col("rows") / total)
 
 
-def _score_sql(p: str, g: str, w: str, t: str) -> str:
+def score_sql(p: str, g: str, w: str, t: str) -> str:
     return (
         f"LEAST((CASE WHEN {p} >= 25 THEN 40 WHEN {p} >= 10 THEN 20 ELSE 0 END)"
         f" + (CASE WHEN {g} >= 70 THEN 30 WHEN {g} >= 45 THEN 15 ELSE 0 END)"
@@ -44,7 +44,7 @@ def _score_sql(p: str, g: str, w: str, t: str) -> str:
     )
 
 
-def _level_sql(s: str) -> str:
+def level_sql(s: str) -> str:
     return (
         f"(CASE WHEN {s} >= 80 THEN 'critique' WHEN {s} >= 50 THEN 'eleve'"
         f" WHEN {s} >= 35 THEN 'modere' ELSE 'faible' END)"
@@ -68,12 +68,12 @@ SELECT city, latitude AS lat, longtitude AS lng, date, temperature_max, temperat
   CASE WHEN {_nan_null('wind_speed_max')} >= 50 THEN 'Vent violent'
        WHEN {_nan_null('wind_speed_max')} >= 30 THEN 'Vent modéré'
        ELSE 'Calme' END AS wind_category,
-  CAST({_score_sql(_nan_null('precipitation_sum'), _nan_null('wind_gusts_max'), _nan_null('wind_speed_max'), _nan_null('temperature_max'))} AS DOUBLE) AS risk_score
+  CAST({score_sql(_nan_null('precipitation_sum'), _nan_null('wind_gusts_max'), _nan_null('wind_speed_max'), _nan_null('temperature_max'))} AS DOUBLE) AS risk_score
 FROM silver_forecasts
 """
 
 GOLD_FROM_SILVER_SQL = f"""
-SELECT *, {_level_sql('risk_score')} AS risk_level FROM ({SCORED_SILVER_SQL})
+SELECT *, {level_sql('risk_score')} AS risk_level FROM ({SCORED_SILVER_SQL})
 """
 
 RISK_CATEGORY_COUNTS_SQL = f"""

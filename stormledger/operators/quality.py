@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stormledger.functions import scoring
 from stormledger.functions.geo import haversine_km
 from stormledger.functions.text import name_key, nfc, trim_space_tab
+from stormledger.operators.gold import level_sql, score_sql
 
 
 def duplicate_bronze_fetches(bronze: DataFrame) -> DataFrame:
@@ -257,3 +258,16 @@ UNION ALL SELECT 'fact_orphan_city', (SELECT COUNT(*) FROM fact_weather_forecast
   WHERE city_id IS NOT NULL AND city_id NOT IN (SELECT city_id FROM dim_cities))
 UNION ALL SELECT 'fact_level_too_long', (SELECT COUNT(*) FROM fact_weather_forecasts WHERE length(risk_level) > 20)
 """
+
+SCORE_CONSISTENCY_AUDIT_SQL = f"""
+WITH r AS (
+  SELECT id, risk_score, risk_level,
+    CAST({score_sql("precipitation_sum", "wind_gusts_max", "wind_speed_max", "temp_max")} AS DECIMAL(5,2))
+      AS recomputed_score
+  FROM fact_weather_forecasts
+)
+SELECT id, risk_score, recomputed_score, risk_level, {level_sql("recomputed_score")} AS recomputed_level
+FROM r
+WHERE risk_score IS NULL OR risk_score <> recomputed_score
+   OR risk_level IS DISTINCT FROM {level_sql("risk_score")}
+"""

@@ -71,3 +71,16 @@ FROM (
   FROM silver_forecasts
 ) WHERE rn = 1
 """
+
+FORECAST_REVISION_CHANGES_SQL = """
+WITH per_fetch AS (
+  SELECT city, date, extracted_at, MAX(temperature_max) AS t, MAX(precipitation_sum) AS p
+  FROM silver_forecasts GROUP BY 1, 2, 3
+)
+SELECT city, date, COUNT(*) AS fetches, MIN(extracted_at) AS first_fetched, MAX(extracted_at) AS last_fetched,
+       arg_min(t, extracted_at) AS first_temp_max, arg_max(t, extracted_at) AS last_temp_max,
+       arg_max(t, extracted_at) - arg_min(t, extracted_at) AS temp_change,
+       arg_min(p, extracted_at) AS first_precip, arg_max(p, extracted_at) AS last_precip,
+       arg_max(p, extracted_at) - arg_min(p, extracted_at) AS precip_change
+FROM per_fetch GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
