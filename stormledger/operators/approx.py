@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; estimates stay
-# within a few standard deviations, well inside a 2-5% tolerance.
-DISTINCT_RSD = 0.004
+# Relative standard deviations of the distinct-count sketches, chosen per
+# tolerance: about 6 standard deviations inside 5% for the many per-day
+# groups, about 3 inside 2% for the single warehouse-wide figure.  Smaller
+# values square the sketch size per group.
+DAILY_RSD = 0.01
+KPI_RSD = 0.007
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 # Share of rows above which a city counts as a heavy fetcher.
@@ -22,12 +25,12 @@ HEAVY_SHARE = 0.05
 def daily_fetched_cities(bronze: DataFrame) -> DataFrame:
     day = F.to_date(F.col("extracted_at").try_cast("timestamp_ntz"))
     return bronze.groupBy(day.alias("fetch_date")).agg(
-        F.approx_count_distinct("city", DISTINCT_RSD).alias("cities_estimate")
+        F.approx_count_distinct("city", DAILY_RSD).alias("cities_estimate")
     )
 
 
 def distinct_cities(star: DataFrame) -> DataFrame:
-    return star.agg(F.approx_count_distinct("city_name", DISTINCT_RSD).alias("city_count_estimate"))
+    return star.agg(F.approx_count_distinct("city_name", KPI_RSD).alias("city_count_estimate"))
 
 
 def risk_quantiles_by_city(star: DataFrame) -> DataFrame:
