@@ -20,15 +20,13 @@ OK, NO_RESPONSE, HTTP_ERROR, INVALID_BODY, MISSING_DAILY = (
 )
 
 
-def _payload(body: str = "body") -> Column:
-    return F.expr(f"try_parse_json({body})")
-
-
-def outcome(status_code: str = "status_code", body: str = "body") -> Column:
-    """Outcome class of an attempt from its status and body (error text unused)."""
-    v = _payload(body)
-    is_object = F.expr(f"try_variant_get(try_parse_json({body}), '$', 'map<string,variant>')").isNotNull()
-    has_daily = F.expr(f"try_variant_get(try_parse_json({body}), '$.daily', 'variant')").isNotNull()
+def outcome(status_code: str = "status_code", payload: str = "_payload") -> Column:
+    """Outcome class of an attempt from its status and parsed body (a variant
+    column, null when the body is not complete JSON); the error text is not
+    consulted."""
+    v = F.col(payload)
+    is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    has_daily = F.try_variant_get(v, "$.daily", "variant").isNotNull()
     return (
         F.when(F.col(status_code).isNull(), NO_RESPONSE)
         .when(F.col(status_code) != 200, HTTP_ERROR)
@@ -38,9 +36,14 @@ def outcome(status_code: str = "status_code", body: str = "body") -> Column:
     )
 
 
+def _with_payload(responses: DataFrame) -> DataFrame:
+    """Adds the body parsed once as a variant (``_payload``) and the outcome."""
+    return responses.withColumn("_payload", F.try_parse_json("body")).withColumn("outcome", outcome())
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every attempt with its outcome column added."""
-    return responses.withColumn("outcome", outcome())
+    return _with_payload(responses).drop("_payload")
 
 
 def split_fetch_responses(responses: DataFrame) -> DataFrame:
@@ -100,10 +103,9 @@ def bronze_from_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     Bronze keeps the body text unchanged as ``raw_response`` with the city,
     coordinates, region and fetch time; ``n_days`` counts ``daily.time``.
     """
-    r = classify_responses(responses)
+    r = _with_payload(responses)
     n_days = F.coalesce(
-        F.expr("array_size(try_variant_get(try_parse_json(body), '$.daily.time', 'array<variant>'))"),
-        F.lit(0),
+        F.array_size(F.try_variant_get(F.col("_payload"), "$.daily.time", "array<variant>")), F.lit(0)
     ).cast("int")
     kept = r.where(F.col("outcome") == OK).select(
         "response_id",
