@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.operators.gold import GOLD_FROM_SILVER_SQL
 from stormledger.schemas import SILVER_COLUMNS
 
 # Silver columns after the key, in table order: the tie-break order.
@@ -84,3 +85,49 @@ SELECT city, date, COUNT(*) AS fetches, MIN(extracted_at) AS first_fetched, MAX(
        arg_max(p, extracted_at) - arg_min(p, extracted_at) AS precip_change
 FROM per_fetch GROUP BY 1, 2 HAVING COUNT(*) >= 2
 """
+
+
+def risk_level_revisions(gold: DataFrame) -> DataFrame:
+    """How the risk level of each city-day moved across its fetches.
+
+    Per exact (city, date) of scored Silver rows: fetches (rows), the number
+    of distinct levels seen, the level of the earliest and of the latest
+    fetch (ties at one fetch time go to the higher score), and whether the
+    latest level ranks above the earliest one (an escalation that a
+    multi-day alert should not miss).  One map-side-combined aggregation.
+    """
+    rank = (
+        F.when(F.col("risk_level") == "critique", 3)
+        .when(F.col("risk_level") == "eleve", 2)
+        .when(F.col("risk_level") == "modere", 1)
+        .otherwise(0)
+    )
+    scored = gold.withColumn("_rank", rank)
+    per_day = scored.groupBy("city", "date").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_distinct("risk_level").alias("levels_seen"),
+        F.min(F.struct("extracted_at", (-F.col("risk_score")).alias("neg"), "_rank", "risk_level")).alias("first"),
+        F.max(F.struct("extracted_at", "risk_score", "_rank", "risk_level")).alias("last"),
+    )
+    return per_day.select(
+        "city",
+        "date",
+        "fetches",
+        "levels_seen",
+        F.col("first.risk_level").alias("first_level"),
+        F.col("last.risk_level").alias("last_level"),
+        (F.col("last._rank") > F.col("first._rank")).alias("escalated"),
+    )
+
+
+RISK_LEVEL_REVISIONS_SQL = f"""
+WITH g AS (
+  SELECT *, CASE risk_level WHEN 'critique' THEN 3 WHEN 'eleve' THEN 2 WHEN 'modere' THEN 1 ELSE 0 END AS rk
+  FROM ({GOLD_FROM_SILVER_SQL})
+)
+SELECT city, date, COUNT(*) AS fetches, COUNT(DISTINCT risk_level) AS levels_seen,
+       arg_min(risk_level, (extracted_at, -risk_score)) AS first_level,
+       arg_max(risk_level, (extracted_at, risk_score)) AS last_level,
+       arg_max(rk, (extracted_at, risk_score)) > arg_min(rk, (extracted_at, -risk_score)) AS escalated
+FROM g GROUP BY city, date
+"""

@@ -162,6 +162,10 @@ def latest_forecast_per_city_day(spark, d):
     return revisions.latest_forecast_per_city_day(_t(spark, d, "silver_forecasts"))
 
 
+def risk_level_revisions(spark, d):
+    return revisions.risk_level_revisions(gold.gold_from_silver(_t(spark, d, "silver_forecasts")))
+
+
 def risk_category_counts(spark, d):
     return gold.risk_category_counts(gold.gold_from_silver(_t(spark, d, "silver_forecasts")))
 
