@@ -124,7 +124,7 @@ def bronze_from_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, rejected
 
 
-# DuckDB's JSON functions judge validity of the whole body, like try_parse_json.
+# DuckDB's JSON functions check the whole body for validity, like try_parse_json.
 _OUTCOME_SQL = """
 CASE WHEN status_code IS NULL THEN 'no_response'
      WHEN status_code <> 200 THEN 'http_error'
