@@ -17,8 +17,9 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 # only of these either parses as such a decimal or fails the cast; forms the
 # JVM would also accept ('1d', '2f', '0x1p3', 'NaN') contain other letters.
 DECIMAL_CHARS = "0123456789+-.eE"
-# Infinity spellings, lower-cased and without sign.
-INFINITY_WORDS = ["inf", "infinity"]
+# Infinity spellings, lower-cased, with and without sign.
+POSITIVE_INFINITY = ["inf", "+inf", "infinity", "+infinity"]
+NEGATIVE_INFINITY = ["-inf", "-infinity"]
 # An integer numeral, optionally signed.
 INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 
@@ -36,10 +37,8 @@ def _decimal_value(text) -> Column:
 
 def _infinity_value(text) -> Column:
     core = F.lower(F.btrim(_col(text), F.lit(WHITE_SPACE)))
-    unsigned = F.regexp_replace(core, r"^[+-]", "")
-    return F.when(
-        unsigned.isin(INFINITY_WORDS),
-        F.when(core.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
+    return F.when(core.isin(POSITIVE_INFINITY), F.lit(float("inf"))).when(
+        core.isin(NEGATIVE_INFINITY), F.lit(float("-inf"))
     )
 
 
