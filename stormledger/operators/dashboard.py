@@ -35,11 +35,8 @@ def city_options(view: DataFrame) -> DataFrame:
 
 
 def date_bounds(view: DataFrame) -> DataFrame:
-    """First and last forecast date; no row when the view is empty."""
-    return (
-        view.agg(F.min("forecast_date").alias("min_date"), F.max("forecast_date").alias("max_date"))
-        .where(F.col("min_date").isNotNull())
-    )
+    """First and last forecast date (one row; nulls when the view is empty)."""
+    return view.agg(F.min("forecast_date").alias("min_date"), F.max("forecast_date").alias("max_date"))
 
 
 def filter_view(
@@ -227,9 +224,24 @@ def risk_alert(kpis: DataFrame, keys: Sequence[str] = ("filter_id",)) -> DataFra
 CITY_OPTIONS_SQL = f"SELECT DISTINCT c.city_name FROM {STAR_SQL} ORDER BY 1"
 
 DATE_BOUNDS_SQL = f"""
-SELECT min_date, max_date FROM (
-  SELECT MIN(f.forecast_date) AS min_date, MAX(f.forecast_date) AS max_date FROM {STAR_SQL}
-) WHERE min_date IS NOT NULL
+SELECT MIN(f.forecast_date) AS min_date, MAX(f.forecast_date) AS max_date FROM {STAR_SQL}
+"""
+
+
+def filtered_view_sql(cities: list, dates: list, levels: list) -> str:
+    """SQL of the detail rows of one selection (same rules as ``filter_view``)."""
+    conds = ["TRUE"]
+    if cities:
+        conds.append("c.city_name IN (" + ", ".join("'" + c.replace("'", "''") + "'" for c in cities) + ")")
+    if len(dates) == 2:
+        conds.append(f"f.forecast_date BETWEEN DATE '{dates[0].isoformat()}' AND DATE '{dates[1].isoformat()}'")
+    if levels:
+        conds.append("f.risk_level IN (" + ", ".join("'" + x.replace("'", "''") + "'" for x in levels) + ")")
+    return f"""
+SELECT c.city_name, f.forecast_date, f.temp_max, f.temp_min, f.precipitation_sum, f.risk_score, f.risk_level
+FROM {STAR_SQL}
+WHERE {" AND ".join(conds)}
+ORDER BY f.forecast_date, c.city_name
 """
 
 _KPI_SELECT = """

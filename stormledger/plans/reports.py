@@ -78,6 +78,9 @@ def date_bounds(spark, d):
     return dashboard.date_bounds(_view(spark, d))
 
 
+FILTERED_FORECAST_VIEW_SQL = dashboard.filtered_view_sql(SELECTION_CITIES, SELECTION_DATES, SELECTION_LEVELS)
+
+
 def filtered_forecast_view(spark, d):
     v = dashboard.filter_view(_view(spark, d), SELECTION_CITIES, SELECTION_DATES, SELECTION_LEVELS)
     return star.ordered_view(v)
