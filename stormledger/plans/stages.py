@@ -92,6 +92,19 @@ def run_gold(silver: DataFrame, out_dir: str) -> str:
     return path
 
 
+def run_gold_and_load(
+    spark: SparkSession, silver_csv_path: str, out_dir: str, warehouse, loaded_at: dt.datetime
+):
+    """Silver CSV to the Gold CSV, then the star load of the same rows.
+
+    The Gold CSV is written before the load starts, so it exists even when
+    the warehouse rules reject the batch.
+    """
+    silver = files.read_silver_csv(spark, silver_csv_path)
+    gold_path = run_gold(silver, out_dir)
+    return gold_path, star_load(warehouse, silver, loaded_at)
+
+
 # ----------------------------------------------------------- named queries
 
 
