@@ -120,6 +120,41 @@ def risk_level_revisions(gold: DataFrame) -> DataFrame:
     )
 
 
+def risk_by_lead_time(gold: DataFrame) -> DataFrame:
+    """Risk by forecast lead time: days from the fetch date to the forecast
+    date (negative when a fetch reports past days).
+
+    Per lead time: rows, the exact mean score rounded once to two decimals,
+    and the share of rows at each of the two highest levels.  A single
+    map-side-combined aggregation over a bounded number of lead times.
+    """
+    lead = F.date_diff(F.col("date"), F.to_date("extracted_at"))
+    scored = gold.where(F.col("date").isNotNull()).withColumn("lead_days", lead)
+    out = scored.groupBy("lead_days").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("risk_score").alias("_sum"),
+        F.count_if(F.col("risk_level") == "eleve").alias("_high"),
+        F.count_if(F.col("risk_level") == "critique").alias("_critical"),
+    )
+    return out.select(
+        "lead_days",
+        "rows",
+        F.round(F.col("_sum").cast("decimal(38,2)") / F.col("rows"), 2).cast("decimal(7,2)").alias("mean_score"),
+        (F.col("_high") / F.col("rows")).alias("high_share"),
+        (F.col("_critical") / F.col("rows")).alias("critical_share"),
+    )
+
+
+RISK_BY_LEAD_TIME_SQL = f"""
+SELECT CAST(date - CAST(extracted_at AS DATE) AS INTEGER) AS lead_days, COUNT(*) AS rows,
+       CAST(CAST((2 * CAST(SUM(risk_score * 100) AS HUGEINT) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(18,0))
+            * 0.01 AS DECIMAL(7,2)) AS mean_score,
+       COUNT(*) FILTER (WHERE risk_level = 'eleve') / COUNT(*) AS high_share,
+       COUNT(*) FILTER (WHERE risk_level = 'critique') / COUNT(*) AS critical_share
+FROM ({GOLD_FROM_SILVER_SQL}) WHERE date IS NOT NULL
+GROUP BY 1
+"""
+
 RISK_LEVEL_REVISIONS_SQL = f"""
 WITH g AS (
   SELECT *, CASE risk_level WHEN 'critique' THEN 3 WHEN 'eleve' THEN 2 WHEN 'modere' THEN 1 ELSE 0 END AS rk

@@ -169,6 +169,10 @@ def risk_level_revisions(spark, d):
     return revisions.risk_level_revisions(gold.gold_from_silver(_t(spark, d, "silver_forecasts")))
 
 
+def risk_by_lead_time(spark, d):
+    return revisions.risk_by_lead_time(gold.gold_from_silver(_t(spark, d, "silver_forecasts")))
+
+
 def risk_category_counts(spark, d):
     return gold.risk_category_counts(gold.gold_from_silver(_t(spark, d, "silver_forecasts")))
 
