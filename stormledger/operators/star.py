@@ -10,7 +10,6 @@ city's partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 VIEW_COLUMNS = [
     "city_name",

@@ -3,6 +3,8 @@ DataFrame.  The operators they call hold the logic and its documentation."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators import (
@@ -21,10 +23,8 @@ from stormledger.sources.tables import read_table
 
 # The saved selection applied by ``filtered_forecast_view``: every city, the
 # month of June 2025, and the two highest risk levels.
-import datetime as _dt
-
 SELECTION_CITIES: list[str] = []
-SELECTION_DATES = [_dt.date(2025, 6, 1), _dt.date(2025, 6, 30)]
+SELECTION_DATES = [dt.date(2025, 6, 1), dt.date(2025, 6, 30)]
 SELECTION_LEVELS = ["eleve", "critique"]
 
 

@@ -79,8 +79,6 @@ SILVER = T.StructType(
 )
 SILVER_COLUMNS = [f.name for f in SILVER.fields]
 
-GOLD_EXTRA = ["temp_category", "precip_category", "wind_category", "risk_score", "risk_level"]
-
 DIM_CITIES = T.StructType(
     [
         T.StructField("city_id", T.LongType()),
