@@ -17,18 +17,6 @@ from pyspark.sql import functions as F
 from stormledger.functions.text import one_decimal
 from stormledger.operators.star import STAR_SQL
 
-KPI_COLUMNS = [
-    "city_count",
-    "max_temp",
-    "max_precip",
-    "risky_periods",
-    "peak_city",
-    "peak_date",
-    "peak_score",
-    "peak_level",
-]
-
-
 def city_options(view: DataFrame) -> DataFrame:
     """Sorted distinct city names of the unfiltered view."""
     return view.select("city_name").distinct().orderBy("city_name")
