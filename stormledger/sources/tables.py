@@ -31,7 +31,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            partitions = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (Spark Connect) keep the scan as is.
+            return df
+        if partitions < cores:
             df = df.repartition(cores)
     return df
