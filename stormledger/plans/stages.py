@@ -153,3 +153,39 @@ def bronze_to_warehouse_refresh(
     except LoadRejected as rejected:
         rejected.violations.write.mode("errorifexists").parquet(f"{out_dir}/rejected_rows")
     return loaded_facts(w)
+
+
+@dataclass
+class DailyRun:
+    bronze: BronzeOutput
+    silver: SilverOutput
+    gold_path: str
+    run: object | None
+    rejected_rows_path: str | None
+
+
+def run_daily(
+    spark: SparkSession,
+    locations_path: str,
+    out_dir: str,
+    warehouse,
+    loaded_at: dt.datetime,
+    job: FetchJob | None = None,
+    partitions: int = 8,
+) -> DailyRun:
+    """One scheduled run: cities to fetched responses to Bronze to Silver to
+    Gold, then the star load; every step reads what the previous one wrote.
+
+    A batch that breaks a warehouse rule leaves the warehouse unchanged; its
+    rows are written with the broken rules under ``rejected_rows``.
+    """
+    bronze = run_extraction(spark, locations_path, out_dir, job, partitions)
+    silver_out = run_silver(files.read_bronze(spark, bronze.bronze_path), out_dir)
+    silver = spark.read.schema(SILVER).parquet(silver_out.parquet_path)
+    gold_path = run_gold(silver, out_dir)
+    try:
+        return DailyRun(bronze, silver_out, gold_path, star_load(warehouse, silver, loaded_at), None)
+    except LoadRejected as rejected:
+        path = f"{out_dir}/rejected_rows"
+        rejected.violations.write.mode("errorifexists").parquet(path)
+        return DailyRun(bronze, silver_out, gold_path, None, path)

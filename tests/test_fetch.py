@@ -74,3 +74,23 @@ def test_extraction_job_writes_bronze(spark, tmp_path):
     bronze = read_bronze_records(spark, out.bronze_path).collect()
     assert [(r.city, r.n_days, r.admin_name) for r in bronze] == [("Alder", 1, "North")]
     assert spark.read.parquet(out.rejected_path).count() == 12
+
+
+def test_daily_run_from_cities_to_warehouse(spark, tmp_path):
+    import datetime as dt
+
+    from stormledger.plans.loads import loaded_facts
+    from stormledger.plans.runs import Warehouse
+    from stormledger.plans.stages import run_daily
+    from stormledger.schemas import DIM_CITIES, FACT
+
+    csv = tmp_path / "cities.csv"
+    csv.write_text("city,lat,lng\n" + "".join(f"{c},{i}.0,{-i}.0\n" for i, c in enumerate(SCRIPTS)), encoding="utf-8")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.publish(spark.createDataFrame([], DIM_CITIES), spark.createDataFrame([], FACT), "empty")
+    job = FetchJob(transport_factory=scripted_transport, policy=RetryPolicy(pause_s=0.0),
+                   context_cols=("city",), sleep=lambda s: None)
+    daily = run_daily(spark, str(csv), str(tmp_path / "out"), wh, dt.datetime(2025, 1, 1, 6), job, partitions=2)
+    assert daily.rejected_rows_path is None and wh.current() == daily.run
+    rows = loaded_facts(wh).collect()
+    assert [(r.city_name, str(r.forecast_date), float(r.temp_max)) for r in rows] == [("Alder", "2025-01-01", 12.0)]
