@@ -51,28 +51,27 @@ def silver_from_bronze(bronze: DataFrame) -> DataFrame:
 def junk_cell_report(bronze: DataFrame) -> DataFrame:
     """Per variable: cells, padded, null, junk and numeric counts.
 
-    Counted per Bronze row with array functions over the first ``size(time)``
-    elements of each array, then summed: no row is exploded into cells, and
-    the single aggregated row is unpivoted at the end.
+    Each day row of ``flatten_daily_text`` carries the sizes of its arrays
+    (-1 for an absent array), so a padded cell is ``pos >= size``.  All 7 x 4
+    counters are native expressions in one aggregation pass, and the single
+    aggregated row is unpivoted at the end.
     """
     daily = F.col("raw_response.daily")
-    n = F.coalesce(F.size(daily["time"]), F.lit(0))
-    n = F.when(n < 0, 0).otherwise(n)
-    per_row = [n.alias("cells")]
+    size_cols = [f"{v}__size" for v in DAILY_VARIABLES]
+    sizes = [F.coalesce(F.size(daily[v]), F.lit(-1)).alias(f"{v}__size") for v in DAILY_VARIABLES]
+    flat = flatten_daily_text(bronze.select(F.col("raw_response"), *sizes), keep=size_cols)
+    aggs = [F.count(F.lit(1)).alias("cells")]
     for v in DAILY_VARIABLES:
-        arr = daily[v]
-        within = F.coalesce(F.slice(arr, 1, n), F.array().cast("array<string>"))
-        present = F.size(within)
-        nulls = F.size(F.filter(within, lambda x: x.isNull()))
-        numeric = F.size(F.filter(within, lambda x: F.coalesce(is_number_text(x), F.lit(False))))
-        per_row += [
-            (n - present).alias(f"{v}__padded"),
-            nulls.alias(f"{v}__nulls"),
-            (present - nulls - numeric).alias(f"{v}__junk"),
-            numeric.alias(f"{v}__numeric"),
+        padded = F.col("pos") >= F.col(f"{v}__size")
+        value = F.col(v)
+        numeric = F.coalesce(is_number_text(value), F.lit(False))
+        aggs += [
+            F.count_if(padded).alias(f"{v}__padded"),
+            F.count_if(~padded & value.isNull()).alias(f"{v}__nulls"),
+            F.count_if(~padded & value.isNotNull() & ~numeric).alias(f"{v}__junk"),
+            F.count_if(~padded & numeric).alias(f"{v}__numeric"),
         ]
-    counted = bronze.where(daily["time"].isNotNull()).select(*per_row)
-    totals = counted.agg(*[F.sum(c).cast("bigint").alias(c) for c in counted.columns])
+    totals = flat.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
@@ -86,7 +85,4 @@ def junk_cell_report(bronze: DataFrame) -> DataFrame:
             for v in DAILY_VARIABLES
         ]
     )
-    return totals.select(F.inline(rows)).select(
-        "measure",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["cells", "padded", "nulls", "junk", "numeric"]],
-    )
+    return totals.select(F.inline(rows))
