@@ -1,0 +1,13 @@
+"""Results kept in shared storage, so that later steps neither recompute them nor lose them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from stormledger.session import checkpoint_root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and written to the session's shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
