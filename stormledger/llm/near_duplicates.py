@@ -18,13 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.llm.bucket_counts import summed_buckets
 from stormledger.llm.components import components
 from stormledger.llm.stored import stored
 from stormledger.llm.text_arrays import hash_words, text_blocks, window_hashes
+from stormledger.llm.text_rows import rows_of
 
 WORDS = 5
 #: Least similarity of a link, in percent.
@@ -198,8 +199,6 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
 def without_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """``documents`` with one row of each group of near duplicates; rows without words all stay."""
     groups = near_duplicate_groups(documents, doc_id, text, words, similarity)
-    kept = stored(groups.where("representative").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.max(F.when(F.col("n_shingles") > 0, 1).otherwise(0)).alias("_words"), F.count("*").alias("_rows")))
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_hash"))
-    once = documents.join(kept.where("_rows = 1 or _words = 0"), same, "left_semi")
-    repeated = documents.join(kept.where("_rows > 1 and _words = 1"), same).withColumn("_n", F.row_number().over(Window.partitionBy("_id", "_hash").orderBy("_id")))
-    return once.union(repeated.where("_n = 1").select(documents.columns))
+    kept = groups.where("representative").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    kept = kept.agg(((F.count("*") > 1) & (F.max("n_shingles") > 0)).alias("_once"))
+    return rows_of(documents, stored(kept), doc_id, text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.llm import language_id, near_duplicates, piece_encoding, quality_rules
+from stormledger.llm import language_id, main_text, near_duplicates, one_bit_search, piece_encoding, quality_rules, source_mix
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,19 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     trusted = _table(spark, tables_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
     return quality_rules.judged(documents, quality_rules.fit_run_weights(documents, trusted))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = _table(spark, tables_dir, "pages").select("page_id", "url", main_text.page_text("html").alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document is taken so that sources reach their target weights."""
+    return source_mix.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return one_bit_search.nearest(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
