@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.llm import language_id, main_text, near_duplicates, one_bit_search, piece_encoding, quality_rules, source_mix
+from stormledger.llm import language_id, license_scan, main_text, near_duplicates, one_bit_search, piece_encoding, pseudonyms, quality_rules, source_mix, url_filter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,20 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return one_bit_search.nearest(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page's address is allowed or blocked, and by which rule."""
+    classifier = url_filter.train_url_classifier(url_filter.labelled_urls(spark))
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"), classifier)
+
+
+def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text with pseudonyms for personal data and secrets, and their number."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.with_pseudonyms(documents, key="documents", count="n_pseudonyms")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return license_scan.scan_licenses(_table(spark, tables_dir, "documents"))
