@@ -56,3 +56,24 @@ def summed_buckets(rows: DataFrame, buckets: int, indices: Callable[[pa.RecordBa
     for row in rows.mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).toLocalIterator():
         out[row.chunk * size : (row.chunk + 1) * size] = np.frombuffer(row.counts, dtype=kind)
     return out
+
+
+#: Bits that name a bucket of a filter.
+FILTER_BITS = 24
+
+
+def filter_bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """Which buckets the one column of 64-bit hashes falls into.
+
+    Rows outside these buckets need not be shuffled to a join with ``hashes``.
+    The filter has a fixed size; more hashes let more rows pass, none gets lost.
+    """
+
+    def indices(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield filter_bucket(batch.column(0).to_numpy())
+
+    return summed_buckets(hashes, 1 << FILTER_BITS, indices, lambda n: n > 0)

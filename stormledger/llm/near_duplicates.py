@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.bucket_counts import summed_buckets
+from stormledger.llm.bucket_counts import filter_bucket, hash_filter, summed_buckets
 from stormledger.llm.components import components
 from stormledger.llm.stored import stored
 from stormledger.llm.text_arrays import hash_words, text_blocks, window_hashes
@@ -81,22 +81,23 @@ def _profiles(texts: DataFrame, ranks, words: int, similarity: int) -> DataFrame
     """(doc_id, text_hash, n, class, order, prefix) for every row: its set's size, name and typicality, and its rarest shingles."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # a class hands on its shingles once a task, however many copies it has
         for batch in batches:
             n, classes, orders, prefixes = [], [], [], []
             for shingles in _sets(batch.column(2).to_pylist(), words):
                 size = len(shingles)
                 n.append(size)
-                if not size:
-                    classes.append(None)
+                name = _class(shingles) if size else None
+                classes.append(name)
+                if not size or name in seen:
                     orders.append(None)
-                    prefixes.append(shingles)
+                    prefixes.append(shingles[:0])
                     continue
+                seen.add(name)
                 rank = ranks.value[_bucket(shingles)]
                 least = -(-similarity * size // 100)
                 order = np.argsort(rank, kind="stable")[: size - least + 1]
                 prefixes.append(shingles[order])
-                name = _class(shingles)
-                classes.append(name)
                 # The more common the shingles, the more typical the text; ties go by the class.
                 orders.append((255 - int(rank.mean())) << 54 | (name >> 10) % (1 << 54))
             offsets = np.cumsum([0] + [len(p) for p in prefixes], dtype=np.int32)
@@ -113,14 +114,39 @@ def _possible(similarity: int) -> str:
     return f"100 * least(x.n, y.n) >= {similarity} * greatest(x.n, y.n) and {100 + similarity} * ({overlap}) >= {similarity} * (x.n + y.n)"
 
 
+def _places(profiles: DataFrame) -> DataFrame:
+    """(class, order, n, place, shingle) for the prefix shingles that several classes share."""
+    shingles = profiles.select("class", F.explode("prefix").alias("shingle"))
+    shared = stored(shingles.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("shingle"))
+    passing = profiles.sparkSession.sparkContext.broadcast(hash_filter(shared))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.diff(batch.column(3).offsets.to_numpy())
+            found = batch.column(3).flatten().to_numpy()
+            keep = np.flatnonzero(passing.value[filter_bucket(found)])
+            row = pa.array(np.repeat(np.arange(len(sizes)), sizes)[keep])
+            place = (np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[keep]
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(row) for k in range(3)), pa.array(place), pa.array(found[keep])], ["class", "order", "n", "place", "shingle"])
+
+    rows = profiles.where("order is not null").select("class", "order", "n", "prefix")
+    return rows.mapInArrow(spread, "class long, order long, n long, place long, shingle long").join(shared, "shingle").distinct()
+
+
 def _links(pairs: DataFrame, texts: DataFrame, members: DataFrame, words: int, similarity: int) -> DataFrame:
     """Those of ``pairs`` (a, b) of classes whose whole sets are similar enough."""
+    wanted = members.join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class")
+    passing = pairs.sparkSession.sparkContext.broadcast(hash_filter(wanted.select(F.xxhash64("doc_id"))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            for _, part in text_blocks(batch.column(0).to_pylist()):
-                sets = [x for x in _sets([t.decode("utf-8", "surrogatepass") for t in part], words) if len(x)]
-                yield pa.RecordBatch.from_arrays([pa.array([_class(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["class", "shingles"])
+            mask = passing.value[filter_bucket(batch.column(0).to_numpy())]
+            for _, part in text_blocks(batch.column(1).filter(pa.array(mask)).to_pylist()):
+                sets = {_class(x): x.tobytes() for x in _sets([t.decode("utf-8", "surrogatepass") for t in part], words) if len(x)}
+                new = sorted(sets.keys() - seen)
+                seen.update(new)
+                yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array([sets[c] for c in new], pa.binary())], ["class", "shingles"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,9 +160,9 @@ def _links(pairs: DataFrame, texts: DataFrame, members: DataFrame, words: int, s
                 keep.append(np.minimum(*parts).sum() >= least and len(np.intersect1d(x, y, assume_unique=True)) >= least)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = members.join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class").select(F.col("doc_id").alias("reader")).distinct()
-    # Several texts may have the reader's id; each is read under the name of its own set.
-    sets = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("reader"))).select("text").mapInArrow(read, "class long, shingles binary").dropDuplicates(["class"])
+    # Each class is read from the texts with the id of one of its members, under the name of the set itself.
+    sets = texts.select(F.xxhash64("doc_id"), "text").mapInArrow(read, "class long, shingles binary")
+    sets = sets.join(wanted.select("class"), "class").dropDuplicates(["class"])
     x, y = (sets.select(F.col("class").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
     return pairs.join(x, "a").join(y, "b").select("a", "b", "of_a", "of_b").mapInArrow(verify, "a long, b long")
 
@@ -159,9 +185,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     profiles = stored(_profiles(texts, ranks, words, similarity))
     members = profiles.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
-    shingles = profiles.select("class", "order", "n", F.posexplode("prefix").alias("place", "shingle"))
-    shared = shingles.groupBy("shingle").agg(F.min("order").alias("low"), F.max("order").alias("high")).where("low <> high").select("shingle")
-    places = stored(shingles.join(shared, "shingle").distinct().withColumn("part", F.col("class")))
+    places = stored(_places(profiles).withColumn("part", F.col("class")))
     links = tested = None
     exhaustive = False
     while not exhaustive:
