@@ -99,7 +99,7 @@ def _profiles(texts: DataFrame, ranks, words: int, similarity: int) -> DataFrame
                 order = np.argsort(rank, kind="stable")[: size - least + 1]
                 prefixes.append(shingles[order])
                 # The more common the shingles, the more typical the text; ties go by the class.
-                orders.append((255 - int(rank.mean())) << 54 | (name >> 10) % (1 << 54))
+                orders.append((65535 - int(256 * rank.mean())) << 46 | (name >> 18) % (1 << 46))
             offsets = np.cumsum([0] + [len(p) for p in prefixes], dtype=np.int32)
             values = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, dtype=np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(classes, pa.int64()), pa.array(orders, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["doc_id", "text_hash", "n", "class", "order", "prefix"])
@@ -187,7 +187,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
 
     places = stored(_places(profiles).withColumn("part", F.col("class")))
     links = tested = None
-    exhaustive = False
+    exhaustive, open_pairs = False, float("inf")
     while not exhaustive:
         # Classes of one part are known to be connected; only pairs across parts are open.
         parts = places.groupBy("shingle", "part").agg(F.count("*").alias("k"), F.min("order").alias("least"))
@@ -195,15 +195,18 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         size = buckets.agg(F.sum("k").alias("rows"), F.sum((F.col("k").cast("double") * F.col("k") - F.col("within")) / 2).alias("pairs")).first()
         if not size.rows:
             break
-        exhaustive = size.pairs <= 10 * size.rows
+        # Typical classes are asked first as long as that settles most of what is open.
+        exhaustive = size.pairs <= 10 * size.rows or size.pairs > open_pairs / 2
+        open_pairs = size.pairs
         places = stored(places.join(buckets.select("shingle", "least"), "shingle"))
         x, y = places.alias("x"), places.alias("y")
-        if exhaustive:
-            found = x.join(y, F.expr(f"x.shingle = y.shingle and x.order < y.order and x.part <> y.part and {_possible(similarity)}"))
-        else:
-            found = x.where("x.order = x.least").join(y, F.expr(f"x.shingle = y.shingle and x.order < y.order and x.part <> y.part and {_possible(similarity)}"))
-        pairs = found.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
-        pairs = stored((pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")))
+        found = (x if exhaustive else x.where("x.order = x.least")).join(y, F.expr(f"x.shingle = y.shingle and x.order < y.order and x.part <> y.part and {_possible(similarity)}"))
+        # What two sets share lies in both prefixes or behind the prefix of one of them.
+        behind = f"(({similarity} * greatest(x.n, y.n) + 99) div 100 - 1)"
+        lacking = F.expr(f"{similarity} * (x.n + y.n) - {100 + similarity} * {behind}")
+        pairs = found.groupBy(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).agg(F.count("*").alias("common"), F.max(lacking).alias("lacking"))
+        pairs = (pairs.where(f"{100 + similarity} * common >= lacking") if exhaustive else pairs).select("a", "b")
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         tested = pairs if tested is None else tested.union(pairs)
         new = stored(_links(pairs, texts, members, words, similarity))
         links = new if links is None else links.union(new)
