@@ -37,8 +37,15 @@ def outcome(status_code: str = "status_code", payload: str = "_payload") -> Colu
 
 
 def _with_payload(responses: DataFrame) -> DataFrame:
-    """Adds the body parsed once as a variant (``_payload``) and the outcome."""
-    return responses.withColumn("_payload", F.try_parse_json("body")).withColumn("outcome", outcome())
+    """Adds the body parsed once as a variant (``_payload``) and the outcome.
+
+    The parser stops after the first value of a text.  Parsed as the one
+    element of a list, a body with anything after its value is not complete.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    alone = F.array_size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    payload = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    return responses.withColumn("_payload", payload).withColumn("outcome", outcome())
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

@@ -23,9 +23,6 @@ from stormledger.sources.tables import read_table, table_path
 DEFAULT_LOADED_AT = dt.datetime(2026, 1, 1, 0, 0, 0)
 # Hour of the day at which each replayed daily run is stamped.
 RUN_STAMP_HOUR = 23
-# Largest reduced batch (rows, about 100 bytes each) joined to the fact table
-# by broadcast; a larger batch is joined by shuffling both sides.
-BROADCAST_BATCH_ROWS = 1_000_000
 
 
 class LoadRejected(Exception):
@@ -62,17 +59,15 @@ def star_load(
         validate(gold)
     run = warehouse.begin(label or f"load {loaded_at.isoformat()}")
     new_dim = warehouse.write_dim(run, wh.upsert_city_dimension(dim, silver).drop("is_new"))
-    batch, small = materialize_batch(wh.reduce_gold_batch(gold, new_dim))
-    warehouse.write_fact(run, wh.upsert_facts(fact, batch, loaded_at, broadcast_batch=small))
+    batch = materialize_batch(wh.reduce_gold_batch(gold, new_dim))
+    warehouse.write_fact(run, wh.upsert_facts(fact, batch, loaded_at))
     return warehouse.commit(run, loaded_at)
 
 
-def materialize_batch(batch: DataFrame, max_broadcast_rows: int = BROADCAST_BATCH_ROWS) -> tuple[DataFrame, bool]:
-    """Checkpoints the reduced batch (reliably, under the checkpoint folder)
-    and tells whether its row count allows a broadcast join."""
+def materialize_batch(batch: DataFrame) -> DataFrame:
+    """The reduced batch, computed once and kept under the checkpoint folder."""
     checkpoint_root(batch.sparkSession)
-    stored = batch.checkpoint(eager=True)
-    return stored, stored.count() <= max_broadcast_rows
+    return batch.checkpoint(eager=True)
 
 
 def loaded_facts(warehouse: Warehouse) -> DataFrame:

@@ -41,7 +41,7 @@ def run_bronze(responses_df: DataFrame, out_dir: str) -> BronzeOutput:
     kept, rejected = responses.bronze_from_responses(responses_df)
     out = BronzeOutput(f"{out_dir}/bronze", f"{out_dir}/rejected_responses")
     files.write_bronze(kept, out.bronze_path)
-    rejected.write.mode("errorifexists").parquet(out.rejected_path)
+    files.write_parquet(rejected, out.rejected_path)
     return out
 
 
@@ -58,9 +58,7 @@ def run_extraction(
     retried fetch task never reaches Bronze twice.
     """
     responses_path = f"{out_dir}/responses"
-    fetch_forecasts(read_locations(spark, locations_path), job, partitions).write.mode("errorifexists").parquet(
-        responses_path
-    )
+    files.write_parquet(fetch_forecasts(read_locations(spark, locations_path), job, partitions), responses_path)
     return run_bronze(spark.read.schema(FETCH_RESPONSES).parquet(responses_path), out_dir)
 
 
@@ -110,13 +108,13 @@ def run_gold_and_load(
 
 def bronze_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded responses to Bronze; returns the stored Bronze records."""
-    out = run_bronze(read_table(spark, tables_dir, "fetch_responses", spread=True), work_dir(spark, "bronze"))
+    out = run_bronze(read_table(spark, tables_dir, "fetch_responses"), work_dir(spark, "bronze"))
     return read_bronze_records(spark, out.bronze_path)
 
 
 def silver_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored Bronze to Silver CSV and Parquet; returns the Parquet rows."""
-    out = run_silver(read_table(spark, tables_dir, "bronze_forecasts", spread=True), work_dir(spark, "silver"))
+    out = run_silver(read_table(spark, tables_dir, "bronze_forecasts"), work_dir(spark, "silver"))
     return spark.read.schema(SILVER).parquet(out.parquet_path)
 
 
@@ -144,14 +142,14 @@ def bronze_to_warehouse_refresh(
     was; the returned rows are then the unchanged fact table.
     """
     out_dir = work_dir(spark, "refresh")
-    silver_out = run_silver(read_table(spark, tables_dir, "bronze_forecasts", spread=True), out_dir)
+    silver_out = run_silver(read_table(spark, tables_dir, "bronze_forecasts"), out_dir)
     silver = spark.read.schema(SILVER).parquet(silver_out.parquet_path)
     run_gold(silver, out_dir)
     w = warehouse_from_tables(spark, tables_dir)
     try:
         star_load(w, silver, loaded_at, "refresh")
     except LoadRejected as rejected:
-        rejected.violations.write.mode("errorifexists").parquet(f"{out_dir}/rejected_rows")
+        files.write_parquet(rejected.violations, f"{out_dir}/rejected_rows")
     return loaded_facts(w)
 
 
@@ -187,5 +185,5 @@ def run_daily(
         return DailyRun(bronze, silver_out, gold_path, star_load(warehouse, silver, loaded_at), None)
     except LoadRejected as rejected:
         path = f"{out_dir}/rejected_rows"
-        rejected.violations.write.mode("errorifexists").parquet(path)
+        files.write_parquet(rejected.violations, path)
         return DailyRun(bronze, silver_out, gold_path, None, path)

@@ -7,7 +7,6 @@ session without that setting gets a private folder created here.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,8 +61,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, never-used folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/stormledger/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/stormledger/{purpose}-{uuid.uuid4().hex[:12]}"

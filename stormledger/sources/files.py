@@ -2,8 +2,8 @@
 
 CSV keeps text exactly: white space is not trimmed on write, quotes are
 escaped by doubling, timestamps carry microseconds, and on read columns are
-bound by header name, not by position.  Writers never replace an existing
-folder; jobs write into folders they create for the run.
+bound by header name, not by position.  A layer's writer replaces what an
+earlier run left in its folder, so a stage can run every day.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
@@ -90,7 +90,7 @@ def read_silver_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
 # ------------------------------------------------------------------ Bronze
@@ -126,7 +126,7 @@ def bronze_lines(records: DataFrame) -> DataFrame:
 
 def write_bronze(records: DataFrame, path: str) -> None:
     """Bronze as UTF-8 JSON Lines (splittable), accents written as is."""
-    bronze_lines(records).write.mode("errorifexists").option("encoding", "UTF-8").json(path)
+    bronze_lines(records).write.mode("overwrite").option("encoding", "UTF-8").json(path)
 
 
 def read_bronze(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

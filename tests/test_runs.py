@@ -43,3 +43,18 @@ def test_each_run_has_its_own_folders(spark, tmp_path):
     a = w.publish(spark.createDataFrame([], DIM_CITIES), spark.createDataFrame([], FACT), "a")
     b = w.publish(spark.createDataFrame([], DIM_CITIES), spark.createDataFrame([], FACT), "b")
     assert a.fact_path != b.fact_path and [r.label for r in Warehouse(spark, w.root).runs()] == ["a", "b"]
+
+
+def test_null_keys_are_replaced(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "nulls"), ["k"], spark.createDataFrame([], "k int, v int").schema)
+    t.merge(spark.createDataFrame([(None, 1)], "k int, v int"), "first")
+    t.merge(spark.createDataFrame([(None, 2)], "k int, v int"), "second")
+    assert [tuple(r) for r in t.current().collect()] == [(None, 2)]
+
+
+def test_text_after_the_json_object_is_no_valid_body(spark):
+    from stormledger.operators.responses import classify_responses
+
+    bodies = ['{"daily": {}}', '{"daily": {}} trailing', '{"daily": {}}, {}', "[]", None]
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "i int, status_code int, body string")
+    assert [r.outcome for r in classify_responses(rows).orderBy("i").collect()] == ["ok"] + ["invalid_body"] * 4
