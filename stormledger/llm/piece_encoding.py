@@ -12,12 +12,13 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -59,9 +60,10 @@ class PieceCodec:
         pieces = [model.id_to_piece(i) for i in ids]
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)}
-        self.surfaces = [b"" if i in special else pieces[i].encode() for i in ids]
+        surfaces = [b"" if i in special else pieces[i].encode() for i in ids]
         for b, i in enumerate(self.byte_ids):
-            self.surfaces[i] = bytes([b])
+            surfaces[i] = bytes([b])
+        self.surfaces = pa.array(surfaces, pa.binary())
         self.space_runs = {len(pieces[i]): i for i in ids if i not in special and not pieces[i].strip(SPACE)}
         words = {pieces[i]: i for i in ids if i not in special and (pieces[i] == SPACE or pieces[i].strip(SPACE))}
         if any(SPACE in piece[1:] for piece in words):
@@ -184,10 +186,17 @@ class PieceCodec:
             return b"".join(map(self.spaced.__getitem__, text.split(" ")))
         return b"".join(map(self._lines, self.runs(SPACE + text.replace(" ", SPACE))))
 
+    def decode_all(self, arrays: pa.ListArray) -> Iterator[str]:
+        """The text of each array of ids; bytes that are no UTF-8 become replacement characters."""
+        offsets = np.concatenate(([0], np.cumsum(pc.list_value_length(arrays).fill_null(0)))).astype(np.int32)
+        surfaces = pa.ListArray.from_arrays(pa.array(offsets), self.surfaces.take(arrays.flatten()))
+        for joined in pc.binary_join(surfaces, b""):
+            text = joined.as_py().decode("utf-8", "replace").replace(SPACE, " ")
+            yield text[1:] if text[:1] == " " else text
+
     def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
-        text = b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
-        return text[1:] if text[:1] == " " else text
+        """The text of ``ids``."""
+        return next(self.decode_all(pa.array([ids], pa.list_(pa.int32()))))
 
 
 @lru_cache(maxsize=2)
@@ -218,7 +227,6 @@ def piece_text(ids: str | Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        decode_one = codec(path).decode
-        return pa.array([decode_one(x.values.tolist() if x.is_valid else []) for x in arrays], pa.string())
+        return pa.array(codec(path).decode_all(arrays), pa.string())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
