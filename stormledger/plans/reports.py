@@ -13,6 +13,7 @@ from stormledger.operators import (
     dashboard,
     flatten,
     gold,
+    outlook,
     quality,
     responses,
     revisions,
@@ -213,3 +214,25 @@ def approx_risk_quantiles_by_city(spark, d):
 
 def approx_heavy_fetch_cities(spark, d):
     return approx.heavy_fetch_cities(_t(spark, d, "bronze_forecasts"))
+
+
+# trends, checks against measured weather, regions
+def _forecasts_of(spark, d):
+    return flatten.silver_from_bronze(_t(spark, d, "bronze_forecasts"))
+
+
+def city_risk_trend(spark, d):
+    return outlook.city_risk_trend(_forecasts_of(spark, d))
+
+
+def forecast_error_by_horizon(spark, d):
+    forecasts = outlook.forecast_measures(_t(spark, d, "bronze_forecasts"))
+    return outlook.forecast_error_by_horizon(forecasts, _t(spark, d, "dim_cities"), _t(spark, d, "observed_weather"))
+
+
+def alert_verification(spark, d):
+    return outlook.alert_verification(_forecasts_of(spark, d), _t(spark, d, "dim_cities"), _t(spark, d, "observed_weather"))
+
+
+def regional_risk_summary(spark, d):
+    return outlook.regional_risk_summary(_t(spark, d, "fact_weather_forecasts"), _t(spark, d, "dim_cities"), _t(spark, d, "city_registry"))

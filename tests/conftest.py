@@ -12,6 +12,8 @@ PROJECT_TABLES = [
     "dim_cities",
     "fact_weather_forecasts",
     "dashboard_filters",
+    "city_registry",
+    "observed_weather",
 ]
 
 
