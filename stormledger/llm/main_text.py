@@ -2,7 +2,9 @@
 
 A page's elements form a tree.  An element's density is its characters for
 each tag in it, lowered by the share of them that lies in links.  The element
-whose children have the largest sum of densities holds the main text.
+whose children have the largest sum of densities is the core of the main text.
+The text goes on in all parts of the page that are as dense as the thinnest
+element around the core, and in the rest of the article that the core is in.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ _CONTENT = frozenset("html body article main".split())
 #: An opening tag ends an open element of these kinds first.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _LISTS = frozenset("ul ol dl table".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -50,6 +53,10 @@ class _Element:
     children: list[int] = field(default_factory=list)
 
 
+def _chars(text: str) -> int:
+    return len("".join(text.split()))
+
+
 def _is_aside(tag: str, attributes: str, in_content: bool) -> bool:
     if tag in _ASIDE or tag == "header" and not in_content:
         return True
@@ -79,7 +86,7 @@ def _parse(page: str) -> tuple[list[_Element], list[str | None]]:
     def text(part: str) -> None:
         if part and not skipped:
             pieces.append(part := html.unescape(part))
-            elements[open_[-1]].chars += len("".join(part.split()))
+            elements[open_[-1]].chars += _chars(part)
 
     for m in _TOKEN.finditer(page):
         text(page[at : m.start()])
@@ -116,6 +123,54 @@ def _parse(page: str) -> tuple[list[_Element], list[str | None]]:
     return elements, pieces
 
 
+def _inner_parts(elements: list[_Element], pieces: list[str | None], i: int, around: set[int]) -> list[tuple[int, _Element]]:
+    """The blocks in an element and, numbered -1, the runs of text between them, in page order."""
+    found, e = [], elements[i]
+    run = _Element("", i, e.first)
+    for c in [*reversed(e.children), -1]:
+        child = elements[c] if c >= 0 else None
+        if child and child.tag in _INLINE and c not in around:
+            run.tags += child.tags
+            run.link_chars += child.link_chars
+            continue
+        run.end = child.first if child else e.end
+        run.chars = sum(_chars(x) for x in pieces[run.first : run.end] if x)
+        found.append((-1, run))
+        if child:
+            found.append((c, child))
+            run = _Element("", i, child.end)
+    return found
+
+
+def _text_parts(elements: list[_Element], pieces: list[str | None], core: int) -> list[_Element]:
+    """The parts of the page that make up its main text, in page order."""
+    path = [core]
+    while path[-1]:
+        path.append(elements[path[-1]].parent)
+    # An article is one text, and so is what a page marks as its main part.
+    article = next((i for tag in ("article", "main") for i in path if elements[i].tag == tag), -1)
+    # Characters outside links for each tag: the weighted density grows with the size of a part, so small ones would never reach it.
+    least = min((elements[i].chars - elements[i].link_chars) / elements[i].tags for i in path)
+    around, kept = set(path), []
+    headings: list[_Element] = []  # thin ones, kept with the first kept part under them
+    waiting = [(0, elements[0], False)]
+    while waiting:
+        i, e, inside = waiting.pop()
+        inside = inside or i == article
+        plain = e.chars - e.link_chars
+        if e.tag in _HEADINGS:
+            headings = [h for h in headings if h.tag < e.tag]
+        if i == core or i not in around and plain > 0 and (2 * plain >= e.chars if inside else plain / e.tags >= least):
+            # A heading of the first level is that of the page, others end with the element they are in.
+            kept += [*(h for h in headings if h.tag == "h1" or elements[h.parent].end >= e.end), e]
+            headings = []
+        elif e.tag in _HEADINGS and i not in around:
+            headings.append(e)
+        elif i in around or e.children and plain > 0:
+            waiting += [(c, part, inside) for c, part in reversed(_inner_parts(elements, pieces, i, around))]
+    return kept
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page, its blocks parted by an empty line; empty if there is none."""
     if not page:
@@ -146,13 +201,8 @@ def main_text(page: str | None) -> str:
     sums = [sum(densities[c] for c in e.children) + e.chars - sum(elements[c].chars for c in e.children) for e in elements]
     holders = [i for i, e in enumerate(elements) if i == 0 or e.tag not in _INLINE and e.tag != "p"]
     best = max(holders, key=lambda i: (sums[i], -i))
-    # The least density between that element and the body is what text must reach here; thinner elements are no candidates.
-    least, i = densities[best], best
-    while i >= 0:
-        least, i = min(least, densities[i]), elements[i].parent
-    best = max((i for i in holders if densities[i] >= least), key=lambda i: (sums[i], -i))
     blocks, block = [], []
-    for piece in [*pieces[elements[best].first : elements[best].end], None]:
+    for piece in (x for part in _text_parts(elements, pieces, best) for x in [*pieces[part.first : part.end], None]):
         if piece is not None:
             block.append(piece)
         elif block:

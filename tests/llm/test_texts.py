@@ -75,3 +75,25 @@ def test_main_text_of_pages():
     <article><h1>Title &amp; more</h1><p>First <b>bold</b>\n text.<br><p>Second one, a little longer.</article><div id="comments"><p>Nice!</p></div><footer>&copy; x</footer></body></html>"""
     assert main_text(page) == "Title & more\n\nFirst bold text.\n\nSecond one, a little longer."
     assert [main_text(x) for x in (None, "", "<p>", "plain", "<div" * 3)][:4] == ["", "", "", "plain"]
+
+
+def test_main_text_spread_over_several_containers():
+    def text(name, size):
+        return (f"{name} words " * size)[:size].strip()
+
+    def block(tag, texts):
+        return "".join(f"<{tag}>{x}</{tag}>" for x in texts)
+
+    links = '<div><h2>More</h2><ul>' + '<li><a href="/x">Another page of this site</a></li>' * 8 + "</ul></div><div>Page 3</div>"
+    sections = [[text(f"s{i}p{k}", size) for k in range(5)] for i, size in enumerate((400, 400, 390))]
+    short, items = [text(f"p{k}", 200) for k in range(3)], [text(f"i{k}", 150) for k in range(10)]
+    for outer in ("article", "div"):
+        body = "".join(f"<section><h2>Part {i}</h2>{block('p', x)}</section>" for i, x in enumerate(sections))
+        expected = ["Title", *(x for i, part in enumerate(sections) for x in (f"Part {i}", *part))]
+        assert main_text(f"<body>{links}<{outer}><h1>Title</h1>{body}</{outer}>{links}</body>").split("\n\n") == expected
+        body = f"<h1>Title</h1>{block('p', short)}<ul>{block('li', items)}</ul>{text('loose', 180)} <b>bold</b> end"
+        found = main_text(f"<body>{links}<{outer}>{body}</{outer}>{links}</body>").split("\n\n")
+        assert found == ["Title", *short, *items, text("loose", 180) + " bold end"]
+    # A thin section belongs to its article all the same.
+    thin = f"<article><section>{block('p', sections[0])}</section><section>{block('p', ['Short.', 'Also short.'])}</section></article>"
+    assert main_text(thin).split("\n\n") == [*sections[0], "Short.", "Also short."]
