@@ -12,16 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-#: What is looked for, by kind.  Each pattern starts where no word or number is under way.
+#: What is looked for, by kind, besides card numbers.  Each pattern starts where no word or number is under way.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|(?i:password|passwd|secret|token|api[_-]?key) ?[=:] ?[\"']?[A-Za-z0-9+/_-]{8,})",
     "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d/-])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?<![\w+])\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Up to 19 digits from the start of each group of digits, and one more if the last group goes on.
+_DIGITS = r"(?<!\d)(?=(\d(?:[ -]?\d){12,18}\d?))"
+#: How card numbers are written, also beside other numbers.
+_CARD = r"^[2-6]\d{3}(?:\d*(?:[ -]\d{4,})*(?:[ -]\d{3})?|(?:[ -]\d{3}){3})$"
+#: Digits that stand apart from other numbers may be a card number in any groups.
+_ALONE = r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"
+_YEAR_FIRST = r"^(?:19|20)\d\d[ -]"
 #: 400 years from this day have 189 * 773 days and repeat for ever.
 _FIRST_DAY, _DAYS = "1800-01-01", (189, 773)
 
@@ -49,7 +55,18 @@ def _permuted_text(text: str, key: str) -> str:
     return f"aggregate(sequence(1, {ROUNDS}), {start}, (s, j) -> {step}, s -> concat(s.x, s.y))"
 
 
-def _pseudonym(key: str) -> str:
+def _card_numbers(text: str) -> str:
+    """The different valid card numbers in a text, as they are written there, as SQL."""
+    valid = f"c not rlike {_sql(_YEAR_FIRST)} and luhn_check(regexp_replace(c, '[^0-9]', ''))"
+    # From each start, every length that ends with a group of digits is tried, short ones first.
+    lengths = ", ".join(f"regexp_extract(d, {_sql(rf'^(\d(?:[ -]?\d){{{n - 1}}})(?!\d)')}, 1)" for n in range(13, 20))
+    usual = f"filter(flatten(transform(starts, d -> array({lengths}))), c -> c rlike {_sql(_CARD)} and {valid})"
+    alone = f"filter(regexp_extract_all({text}, {_sql(_ALONE)}, 0), c -> {valid} and not exists(u, x -> contains(c, x)))"
+    found = f"transform(array({usual}), u -> array_distinct(concat(u, {alone})))[0]"
+    return f"transform(array(array_distinct(regexp_extract_all({text}, {_sql(_DIGITS)}, 1))), starts -> if(size(starts) > 0, {found}, array()))[0]"
+
+
+def _pseudonym(key: str, cards: str) -> str:
     """The pseudonym of a match ``m``, or ``m`` itself if it is not valid, as SQL."""
     digits = "regexp_replace({}, '[^0-9]', '')"
     card = f"transform(array({_permuted_text('left(m, length(m) - 1)', key)}), b -> concat(b, filter(sequence(0, 9), k -> luhn_check(concat({digits.format('b')}, k)))[0]))[0]"
@@ -62,12 +79,12 @@ def _pseudonym(key: str) -> str:
         cases.append(f"when m like '{shape}' and {day} between 0 and {_DAYS[0] * _DAYS[1] - 1} then {moved}")
     prefix = "regexp_extract(m, '^(AKIA|[A-Za-z_-]+ ?[=:] ?[\"\\']?)', 1)"
     secret = f"concat({prefix}, {_permuted_text(f'substring(m, length({prefix}) + 1)', key)})"
-    return f"""case when m like '%@%' then {_permuted_text('m', key)}
+    return f"""case when array_contains({cards}, m) then {card}
+        when m like '%@%' then {_permuted_text('m', key)}
         when m rlike '^[A-Za-z]' then {secret}
         {' '.join(cases)}
         when m rlike '^[0-9]+([.][0-9]+){{3}}$' then if(forall({octets}, o -> o < 256), {address}, m)
-        when length({digits.format('m')}) >= 13 then if(luhn_check({digits.format('m')}), {card}, m)
-        when m rlike '[ .()-]' and m not rlike '^[0-9./-]{{10}}$' then {_permuted_text('m', key)}
+        when m rlike {_sql(f"^(?:{PATTERNS['phone']})$")} then {_permuted_text('m', key)}
         else m end"""
 
 
@@ -76,12 +93,17 @@ def with_pseudonyms(documents: DataFrame, key: str, text: str = "text", count: s
 
     Text outside the matches stays as it is.  A null text stays null and counts 0.
     """
-    matches, new = "_matches_of_text", "_new_parts"
-    found = documents.withColumn(matches, F.regexp_extract_all(F.col(text), F.lit(_ANY), F.lit(0)))
-    found = found.withColumn(new, F.expr(f"transform({matches}, m -> {_pseudonym(_sql(key))})"))
-    between = f"split(`{text}`, {_sql(_ANY)}, -1)"
+    cards, wanted, matches, new = "_cards_of_text", "_wanted_in_text", "_matches_of_text", "_new_parts"
+    found = documents.withColumn(cards, F.expr(_card_numbers(f"`{text}`")))
+    *others, phone = PATTERNS.values()
+    before, after = "".join(f"(?:{p})|" for p in others) + r"(?<!\d)(?:", rf")(?!\d)|(?:{phone})"
+    # The text's own card numbers are looked for as they are, so what stands beside them is left to the other patterns.
+    found = found.withColumn(wanted, F.expr(f"if(size({cards}) > 0, concat({_sql(before)}, array_join({cards}, '|'), {_sql(after)}), {_sql(_ANY)})"))
+    found = found.withColumn(matches, F.expr(f"regexp_extract_all(`{text}`, {wanted}, 0)"))
+    found = found.withColumn(new, F.expr(f"transform({matches}, m -> {_pseudonym(_sql(key), cards)})"))
+    between = f"split(`{text}`, {wanted}, -1)"
     joined = F.expr(f"if(size({matches}) > 0, array_join(zip_with({between}, {new}, (a, b) -> concat(a, coalesce(b, ''))), ''), `{text}`)")
     found = found.withColumn(text, joined)
     if count:
         found = found.withColumn(count, F.expr(f"cast(coalesce(size(filter(zip_with({matches}, {new}, (a, b) -> a <> b), x -> x)), 0) as bigint)"))
-    return found.drop(matches, new)
+    return found.drop(cards, wanted, matches, new)

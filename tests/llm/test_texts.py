@@ -70,6 +70,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert spark.sql(f"select luhn_check('{card}') as ok").first().ok
 
 
+def test_pseudonyms_of_numbers_side_by_side(spark):
+    # All numbers are made up for the test or well-known sample card numbers.
+    card, phone = "4111 1111 1111 1111", "555-123-4567"
+    rows = [
+        f"{card} 12/27", "4111111111111111 10 euro", f"2024 {phone}", "+971 555 123 4567", f"12 {card} 123", f"{phone} {card} 5500-0000-0000-0004",
+        f"{card} 2024-02-29 10.20.30.40 (555) 123-4567", "3782 822463 10005 7", "41 11 11 11 11 11 11 11", f"{phone}", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16", card,
+    ]
+    data = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    found = [(r.text, r.n) for r in with_pseudonyms(data, "key", count="n").orderBy("doc_id").collect()]
+    assert [n for _, n in found] == [1, 1, 1, 1, 1, 3, 4, 1, 1, 1, 0, 1]
+    new_card, new_phone = found[-1][0], found[9][0]
+    assert new_card != card and new_phone != phone
+    texts = [t for t, _ in found]
+    assert texts[0] == f"{new_card} 12/27" and texts[1][16:] == " 10 euro" and texts[2] == f"2024 {new_phone}"
+    assert texts[4] == f"12 {new_card} 123" and texts[5].startswith(f"{new_phone} {new_card} ") and texts[6].startswith(f"{new_card} ")
+    assert texts[7][-2:] == " 7" and texts[7][:4] != "3782" and all(len(a) == len(b) for a, b in zip(texts, rows, strict=True) if "." not in b)
+
+
 def test_main_text_of_pages():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy now.</div>
     <article><h1>Title &amp; more</h1><p>First <b>bold</b>\n text.<br><p>Second one, a little longer.</article><div id="comments"><p>Nice!</p></div><footer>&copy; x</footer></body></html>"""
