@@ -9,7 +9,8 @@ are verified on whole sets, once a pair.
 
 Groups are found without comparing all their pairs.  First every shingle's
 classes are compared with the most typical one of them.  Then only classes
-that still lie in different groups are compared with each other.
+that still lie in different groups are compared with each other.  Where links
+are counted, all other candidate pairs are compared after that as well.
 """
 
 from __future__ import annotations
@@ -167,7 +168,27 @@ def _links(pairs: DataFrame, texts: DataFrame, members: DataFrame, words: int, s
     return pairs.join(x, "a").join(y, "b").select("a", "b", "of_a", "of_b").mapInArrow(verify, "a long, b long")
 
 
-def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
+def _candidates(found: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b, common, lacking) of classes ``found`` on shared shingles; too few are common if they are ``lacking``."""
+    # What two sets share lies in both prefixes or behind the prefix of one of them.
+    behind = f"(({similarity} * greatest(x.n, y.n) + 99) div 100 - 1)"
+    lacking = F.expr(f"{similarity} * (x.n + y.n) - {100 + similarity} * {behind}")
+    return found.groupBy(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).agg(F.count("*").alias("common"), F.max(lacking).alias("lacking"))
+
+
+def _link_counts(profiles: DataFrame, links: DataFrame | None) -> DataFrame:
+    """(class, text_hash, links): how many rows with another text each text is linked with."""
+    texts = profiles.where("class is not null").groupBy("class", "text_hash").agg(F.count("*").alias("copies"))
+    classes = texts.groupBy("class").agg(F.sum("copies").alias("rows"))
+    if links is None:
+        return texts.join(classes, "class").select("class", "text_hash", (F.col("rows") - F.col("copies")).alias("links"))
+    both = links.select("a", "b").union(links.select("b", "a")).toDF("of", "class")
+    others = both.join(classes, "class").groupBy(F.col("of").alias("class")).agg(F.sum("rows").alias("others"))
+    found = texts.join(classes, "class").join(others, "class", "left")
+    return found.select("class", "text_hash", (F.col("rows") - F.col("copies") + F.coalesce("others", F.lit(0))).alias("links"))
+
+
+def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = WORDS, similarity: int = SIMILARITY, count: str | None = None) -> DataFrame:
     """The group of near duplicates that each row of ``documents`` lies in.
 
     Two texts are linked if at least ``similarity`` percent of the distinct
@@ -177,7 +198,9 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
 
     Returns (doc_id, n_shingles, component_id, text_hash, representative).
     ``component_id`` is the smallest doc_id that links lead to.  One text of
-    each group, told by doc_id and text_hash, is its representative.
+    each group, told by doc_id and text_hash, is its representative.  ``count``
+    names an added column with the number of rows of another text that a row is
+    linked with; it takes comparing all candidate pairs, also within groups.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -185,7 +208,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     profiles = stored(_profiles(texts, ranks, words, similarity))
     members = profiles.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
-    places = stored(_places(profiles).withColumn("part", F.col("class")))
+    every = places = stored(_places(profiles).withColumn("part", F.col("class")))
     links = tested = None
     exhaustive, open_pairs = False, float("inf")
     while not exhaustive:
@@ -201,10 +224,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         places = stored(places.join(buckets.select("shingle", "least"), "shingle"))
         x, y = places.alias("x"), places.alias("y")
         found = (x if exhaustive else x.where("x.order = x.least")).join(y, F.expr(f"x.shingle = y.shingle and x.order < y.order and x.part <> y.part and {_possible(similarity)}"))
-        # What two sets share lies in both prefixes or behind the prefix of one of them.
-        behind = f"(({similarity} * greatest(x.n, y.n) + 99) div 100 - 1)"
-        lacking = F.expr(f"{similarity} * (x.n + y.n) - {100 + similarity} * {behind}")
-        pairs = found.groupBy(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).agg(F.count("*").alias("common"), F.max(lacking).alias("lacking"))
+        pairs = _candidates(found, similarity)
         pairs = (pairs.where(f"{100 + similarity} * common >= lacking") if exhaustive else pairs).select("a", "b")
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         tested = pairs if tested is None else tested.union(pairs)
@@ -215,12 +235,21 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
             places = stored(places.withColumn("part", F.coalesce("part", "class")))
 
     rows = profiles.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "class")
+    if count:
+        known = links
+        if links is not None:
+            found = every.alias("x").join(every.alias("y"), F.expr(f"x.shingle = y.shingle and x.class < y.class and {_possible(similarity)}"))
+            pairs = _candidates(found, similarity).where(f"{100 + similarity} * common >= lacking").select("a", "b")
+            pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
+            known = links.union(stored(_links(pairs, texts, members, words, similarity)))
+        rows = rows.join(_link_counts(profiles, known), ["class", "text_hash"], "left")
     if links is not None:
         rows = rows.join(components(links).toDF("class", "part"), "class", "left").withColumn("class", F.coalesce("part", "class"))
     first = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
     representative = F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")))
     component = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.join(first, "class", "left").select("doc_id", "n_shingles", component.alias("component_id"), "text_hash", representative.alias("representative"))
+    counted = [F.coalesce("links", F.lit(0)).alias(count)] if count else []
+    return rows.join(first, "class", "left").select("doc_id", "n_shingles", component.alias("component_id"), "text_hash", representative.alias("representative"), *counted)
 
 
 def without_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:

@@ -13,8 +13,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near duplicates of every document."""
-    return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+    """The group of near duplicates of every document, and the number of its links."""
+    return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"), count="n_links")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -91,3 +91,17 @@ def test_repeated_id_with_other_texts(spark):
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1)]
     assert without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count() == 2
+
+
+def test_link_counts_equal_a_comparison_of_all_pairs(spark):
+    rows = made_up_texts()
+    rows += [(i + 1000, text) for i, text in rows[:30]]  # copies
+    sets = [shingles(text) for _, text in rows]
+
+    def linked(i, j):
+        return rows[i][1] != rows[j][1] and sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])
+
+    wanted = {rows[i][0]: sum(bool(linked(i, j)) for j in range(len(rows))) for i in range(len(rows))}
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), count="n").collect()
+    assert {r.doc_id: r.n for r in found} == wanted and len(found) == len(rows)
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected(rows)
