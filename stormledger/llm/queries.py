@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.llm import language_id, license_scan, main_text, near_duplicates, one_bit_search, piece_encoding, pseudonyms, quality_rules, source_mix, url_filter
+from stormledger.llm import language_id, license_scan, main_text, near_duplicates, one_bit_search, piece_encoding, pseudonyms, quality_rules, source_mix, token_files, url_filter
+from stormledger.session import work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +77,11 @@ def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return license_scan.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's ids, read back from token files of the whole table."""
+    folder = work_dir(spark, "tokens")
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), folder)
+    found = token_files.read_token_files(spark, folder)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
