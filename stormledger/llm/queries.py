@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.llm import language_id, license_scan, main_text, near_duplicates, one_bit_search, piece_encoding, pseudonyms, quality_rules, source_mix, token_files, url_filter
+from stormledger.llm import language_id, license_scan, main_text, near_duplicates, one_bit_search, piece_encoding, pseudonyms, quality_rules, repeated_runs, source_mix, token_files, url_filter
 from stormledger.session import work_dir
 
 
@@ -85,3 +85,21 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, tables_dir, "documents"), folder)
     found = token_files.read_token_files(spark, folder)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number and digest of every text's runs, its run of most periods, and a digest of the text without repeats."""
+    found = documents.select("doc_id", repeated_runs.without_runs("text").alias("found")).select("doc_id", "found.*")
+    # Runs are in order, so of equal numbers of periods the first one stays.
+    more = lambda best, run: best.isNull() | (run.length.cast("long") * best.period > best.length.cast("long") * run.period)
+    top = F.reduce("runs", F.lit(None).cast(repeated_runs.RUN), lambda best, run: F.when(more(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    found = found.select("*", top.alias("top"), F.array_join(lines, "").alias("lines"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"top.{c}").cast("long").alias(c) for c in ("start", "length", "period")),
+        F.expr("1000L * top.length div top.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
