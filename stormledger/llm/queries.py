@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.llm import language_id, license_scan, main_text, near_duplicates, one_bit_search, piece_encoding, pseudonyms, quality_rules, repeated_runs, source_mix, token_files, url_filter
+from stormledger.llm import language_id, license_scan, main_text, near_duplicates, one_bit_search, piece_encoding, pseudonyms, quality_rules, repeated_runs, source_mix, token_alignment, token_files, url_filter
 from stormledger.session import work_dir
 
 
@@ -103,3 +103,11 @@ def run_digests(documents: DataFrame) -> DataFrame:
         F.sha2("lines", 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the ids of two tokenizers meet in every document, with a digest of the groups."""
+    aligned = token_alignment.aligned_tokens(_table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = token_alignment.with_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
