@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 CHUNK = 1 << 16
+#: Indices counted at once.
+SLICE = 1_000_000
 
 
 def summed_buckets(rows: DataFrame, buckets: int, indices: Callable[[pa.RecordBatch], Iterator[np.ndarray]], finish: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -32,11 +34,9 @@ def summed_buckets(rows: DataFrame, buckets: int, indices: Callable[[pa.RecordBa
         for batch in batches:
             for found in indices(batch):
                 some = some or len(found) > 0
-                if len(found) * 8 < buckets:
-                    at, n = np.unique(found, return_counts=True)
+                for low in range(0, len(found), SLICE):
+                    at, n = np.unique(found[low : low + SLICE], return_counts=True)
                     total[at] += n.astype(np.uint32)
-                else:
-                    total += np.bincount(found, minlength=buckets).astype(np.uint32)
         for chunk in range(buckets // size if some else 0):
             part = total[chunk * size : (chunk + 1) * size]
             if part.any():

@@ -27,8 +27,6 @@ from stormledger.llm.text_arrays import BLOCK_BYTES
 ORDER = 5
 #: Bits for a character in a packed run.
 BITS = 12
-#: Most runs that the model keeps for a language, the most frequent first; others fall back on shorter runs.
-MAX_RUNS = 400_000
 #: Answer for a text without letters.
 UNDETERMINED = "und"
 _LETTER = 1 << BITS
@@ -38,7 +36,7 @@ _LETTER = 1 << BITS
 def _symbols() -> np.ndarray:
     """For each code point its symbol (0: not part of a word), plus a bit for letters."""
     table = np.zeros(0x110000, dtype=np.int16)
-    for point in range(0x30000):
+    for point in range(0x110000):
         char = chr(point)
         kind = unicodedata.category(char)[0]
         if kind in "LM":
@@ -206,27 +204,20 @@ class LanguageModel:
         return sums / np.maximum(sizes, 1)[:, None], sizes, letters
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", max_runs: int = MAX_RUNS) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn a model for each language from all labelled texts; rows with a null text or language teach nothing.
 
-    The counts cover every text.  ``max_runs`` bounds what the model keeps for
-    a language, and so what reaches the driver and the executors.
+    The model keeps every run of the texts.  Their number follows the
+    languages' spelling, not the number of texts: a few million for each.
     """
     counts = stored(count_runs(labelled, text, lang))
-    level = F.floor(8 * F.log2("n")).cast("int")
-    least: dict[str, int] = {}
-    kept: dict[str, int] = {}
-    for row in counts.groupBy("lang", level.alias("level")).count().orderBy("lang", F.desc("level")).collect():
-        kept[row.lang] = kept.get(row.lang, 0) + row["count"]
-        if kept[row.lang] <= max_runs or row.lang not in least:
-            least[row.lang] = row.level
-    if not least:
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    if not languages:
         return LanguageModel.fit({})
-    limits = counts.sparkSession.createDataFrame(sorted(least.items()), "lang string, least int")
-    found = counts.join(F.broadcast(limits), "lang").where(level >= F.col("least")).select("lang", "run", "n").toArrow()
-    names = np.array(found["lang"].to_pylist(), dtype=object)
-    runs, n = found["run"].to_numpy(), found["n"].to_numpy()
-    return LanguageModel.fit({x: (runs[names == x], n[names == x]) for x in least})
+    place = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("short")
+    found = counts.select(place.alias("lang"), "run", "n").toArrow()
+    place, runs, n = (found[c].to_numpy() for c in ("lang", "run", "n"))
+    return LanguageModel.fit({x: (runs[place == k], n[place == k]) for k, x in enumerate(languages, 1)})
 
 
 def language(texts: str | Column, model: LanguageModel, spark) -> Column:

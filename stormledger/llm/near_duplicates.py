@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.bucket_counts import filter_bucket, hash_filter, summed_buckets
+from stormledger.llm.bucket_counts import SLICE, filter_bucket, hash_filter, summed_buckets
 from stormledger.llm.components import components
 from stormledger.llm.stored import stored
 from stormledger.llm.text_arrays import hash_words, text_blocks, window_hashes
@@ -66,7 +66,7 @@ def shingle_ranks(texts: DataFrame, words: int = WORDS) -> np.ndarray:
         for shingles in _sets(batch.column(0).to_pylist(), words):
             found.append(_bucket(shingles))
             size += len(shingles)
-            if size > 3_000_000:
+            if size > SLICE:
                 yield np.concatenate(found)
                 found, size = [], 0
         if found:
