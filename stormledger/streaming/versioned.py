@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stormledger.plans.loads import materialize_batch
+
 LOG_SCHEMA = "version BIGINT, label STRING, path STRING"
 
 
@@ -49,21 +51,17 @@ class VersionedTable:
         ``updates`` is computed once, and also if the batch is skipped: a
         stream's state is only committed when its batch has been read.
         """
-        updates = updates.persist()
-        try:
-            updates.count()
-            log = self._log()
-            if any(r["label"] == label for r in log):
-                return False
-            names = [f.name for f in self.schema.fields]
-            new = updates.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
-            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
-            merged = self.current().join(new, same, "left_anti").unionByName(updates.select(*names))
-            version = (log[-1]["version"] if log else 0) + 1
-            path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-            merged.write.mode("errorifexists").parquet(path)
-            record = self.spark.createDataFrame([(version, label, path)], LOG_SCHEMA)
-            record.coalesce(1).write.mode("append").json(self.log_path)
-            return True
-        finally:
-            updates.unpersist()
+        updates = materialize_batch(updates)
+        log = self._log()
+        if any(r["label"] == label for r in log):
+            return False
+        names = [f.name for f in self.schema.fields]
+        new = updates.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
+        merged = self.current().join(new, same, "left_anti").unionByName(updates.select(*names))
+        version = (log[-1]["version"] if log else 0) + 1
+        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(version, label, path)], LOG_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self.log_path)
+        return True
