@@ -2,8 +2,9 @@
 
 ``star_load`` validates the whole batch before anything is written; a batch
 with any row the schema would reject raises ``LoadRejected`` and no table
-changes.  Otherwise the new dimension and fact table are written to a new run
-folder and published together (see ``plans.runs``).
+changes.  Otherwise the new dimension and the months of facts that the batch
+touches are written to a new run folder and published together (see
+``plans.runs``).
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 
 from stormledger.operators import warehouse as wh
 from stormledger.operators.gold import gold_from_silver
-from stormledger.plans.runs import Run, Warehouse
+from stormledger.operators.repair import judged_cities, judged_facts
+from stormledger.plans.runs import Run, Warehouse, WarehouseMoved, month_of
 from stormledger.session import checkpoint_root, work_dir
 from stormledger.sources.tables import read_table, table_path
 
 # Load time stamped on rows touched by the one-off loads.
 DEFAULT_LOADED_AT = dt.datetime(2026, 1, 1, 0, 0, 0)
+# Forecasts for days before this one count as a backfill.
+BACKFILL_BEFORE = dt.date(2025, 12, 1)
 # Hour of the day at which each replayed daily run is stamped.
 RUN_STAMP_HOUR = 23
 
@@ -42,26 +46,44 @@ def validate(gold: DataFrame) -> DataFrame:
     return gold
 
 
+def prepare_load(warehouse: Warehouse, silver: DataFrame, loaded_at: dt.datetime, label: str | None = None) -> Run:
+    """Writes what the warehouse holds after one Silver batch, without publishing it.
+
+    The batch must have passed ``validate``.  Only the months of its forecast
+    dates are read and written.
+    """
+    previous = warehouse.create()
+    run = warehouse.begin(label or f"load {loaded_at.isoformat()}", previous)
+    dim = warehouse.read(previous)[0]
+    new_dim = warehouse.write_dim(run, wh.upsert_city_dimension(dim, silver).drop("is_new"))
+    batch = materialize_batch(wh.reduce_gold_batch(gold_from_silver(silver), new_dim))
+    months = [r.m for r in batch.select(month_of().alias("m")).distinct().collect()]
+    facts = wh.upsert_facts(warehouse.facts(previous, months), batch, loaded_at, warehouse.last_fact_id(previous))
+    return warehouse.write_months(run, facts, months)
+
+
 def star_load(
     warehouse: Warehouse,
     silver: DataFrame,
     loaded_at: dt.datetime,
     label: str | None = None,
     validated: bool = False,
+    prepared: Run | None = None,
 ) -> Run:
-    """Upsert one Silver batch into the current run and publish a new run.
+    """Upserts one Silver batch into the current run and publishes a new run.
 
-    ``validated`` skips the rule check for a batch already checked.
+    The tables are created if there are none.  ``validated`` skips the rule
+    check for a batch already checked.  If another load was published in the
+    meantime, the batch is loaded again on top of it.  ``prepared`` is the
+    result of ``prepare_load`` for the same batch, if that was called before.
     """
-    dim, fact = warehouse.read()
-    gold = gold_from_silver(silver)
     if not validated:
-        validate(gold)
-    run = warehouse.begin(label or f"load {loaded_at.isoformat()}")
-    new_dim = warehouse.write_dim(run, wh.upsert_city_dimension(dim, silver).drop("is_new"))
-    batch = materialize_batch(wh.reduce_gold_batch(gold, new_dim))
-    warehouse.write_fact(run, wh.upsert_facts(fact, batch, loaded_at))
-    return warehouse.commit(run, loaded_at)
+        validate(gold_from_silver(silver))
+    while True:
+        try:
+            return warehouse.commit(prepared or prepare_load(warehouse, silver, loaded_at, label), loaded_at)
+        except WarehouseMoved:
+            prepared = None
 
 
 def materialize_batch(batch: DataFrame) -> DataFrame:
@@ -101,7 +123,9 @@ def sequential_loads(warehouse: Warehouse, silver: DataFrame, stamp_hour: int =
             violations.where(F.col("_day") == F.lit(d)).drop("_day").write.mode("errorifexists").parquet(report)
             break
         loaded_at = dt.datetime.combine(d, dt.time(stamp_hour))
-        runs.append(star_load(warehouse, silver.where(day == F.lit(d)), loaded_at, label, validated=True))
+        # A range of times reaches the scan, a computed date would not.
+        own = (F.col("extracted_at") >= F.lit(d)) & (F.col("extracted_at") < F.lit(d + dt.timedelta(days=1)))
+        runs.append(star_load(warehouse, silver.where(own), loaded_at, label, validated=True))
     return runs
 
 
@@ -138,6 +162,55 @@ def sequential_batch_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded_facts(w)
 
 
+def backfill_during_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A backfill of past forecast dates and the daily load, both begun on the same run; returns the facts after both.
+
+    The load that finishes second is refused and repeated on top of the first.
+    A load with a row that breaks a rule is reported under ``rejected`` and
+    changes nothing.
+    """
+    w = warehouse_from_tables(spark, tables_dir)
+    silver = read_table(spark, tables_dir, "silver_forecasts")
+    past = F.coalesce(F.col("date") < F.lit(BACKFILL_BEFORE), F.lit(False))
+    begun = []
+    for label, rows, loaded_at in (("backfill", silver.where(past), DEFAULT_LOADED_AT), ("daily", silver.where(~past), DEFAULT_LOADED_AT + dt.timedelta(days=1))):
+        try:
+            validate(gold_from_silver(rows))
+        except LoadRejected as rejected:
+            rejected.violations.write.parquet(f"{w.root}/rejected/{label}")
+        else:
+            begun.append((label, rows, loaded_at, prepare_load(w, rows, loaded_at, label)))
+    for label, rows, loaded_at, prepared in begun:
+        star_load(w, rows, loaded_at, label, validated=True, prepared=prepared)
+    return loaded_facts(w)
+
+
+def repair(warehouse: Warehouse) -> tuple[Run, str]:
+    """Publishes repaired tables in place of the current ones; returns the run and a folder with every judgement.
+
+    The folder holds all facts and cities with the reason why they were set
+    aside, null for those that stay.  The tables of earlier runs are left as
+    they are.
+    """
+    dim, fact = warehouse.read()
+    spark = warehouse.spark
+    folder = work_dir(spark, "repair")
+    judged_cities(dim).write.parquet(f"{folder}/cities")
+    cities = spark.read.parquet(f"{folder}/cities")
+    judged_facts(fact, cities).write.parquet(f"{folder}/facts")
+    facts = spark.read.parquet(f"{folder}/facts")
+    run = warehouse.publish(cities.where("reason is null"), facts.where("reason is null"), "repair")
+    for name, rows in (("cities", cities), ("facts", facts)):
+        rows.where("reason is not null").drop("stays_as").write.parquet(f"{warehouse.root}/set_aside/{run.seq:06d}/{name}")
+    return run, folder
+
+
+def warehouse_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repairs the given warehouse tables; returns every fact with the reason why it was set aside, if it was."""
+    _, folder = repair(warehouse_from_tables(spark, tables_dir))
+    return spark.read.parquet(f"{folder}/facts")
+
+
 def upsert_city_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.upsert_city_dimension(
         read_table(spark, tables_dir, "dim_cities"), read_table(spark, tables_dir, "silver_forecasts")

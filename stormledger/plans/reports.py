@@ -13,6 +13,7 @@ from stormledger.operators import (
     dashboard,
     flatten,
     gold,
+    history,
     outlook,
     quality,
     responses,
@@ -221,6 +222,10 @@ def _forecasts_of(spark, d):
     return flatten.silver_from_bronze(_t(spark, d, "bronze_forecasts"))
 
 
+def forecast_history(spark, d):
+    return history.forecast_history(_t(spark, d, "bronze_forecasts"))
+
+
 def city_risk_trend(spark, d):
     return outlook.city_risk_trend(_forecasts_of(spark, d))
 

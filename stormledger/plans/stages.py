@@ -22,6 +22,7 @@ from stormledger.plans.loads import (
     star_load,
     warehouse_from_tables,
 )
+from stormledger.plans.runs import Warehouse
 from stormledger.schemas import FETCH_RESPONSES, SILVER
 from stormledger.sources.fetch import FetchJob, fetch_forecasts
 from stormledger.sources.locations import read_locations
@@ -45,6 +46,13 @@ def run_bronze(responses_df: DataFrame, out_dir: str) -> BronzeOutput:
     return out
 
 
+def fetched_responses(spark: SparkSession, locations_path: str, out_dir: str, job: FetchJob | None = None, partitions: int = 8) -> DataFrame:
+    """The answers for all cities of a list, written once and read back, so that no later step fetches again."""
+    path = f"{out_dir}/responses"
+    files.write_parquet(fetch_forecasts(read_locations(spark, locations_path), job, partitions), path)
+    return spark.read.schema(FETCH_RESPONSES).parquet(path)
+
+
 def run_extraction(
     spark: SparkSession,
     locations_path: str,
@@ -52,14 +60,8 @@ def run_extraction(
     job: FetchJob | None = None,
     partitions: int = 8,
 ) -> BronzeOutput:
-    """City list CSV to fetched responses to Bronze.
-
-    Responses are written once and read back before being split, so a
-    retried fetch task never reaches Bronze twice.
-    """
-    responses_path = f"{out_dir}/responses"
-    files.write_parquet(fetch_forecasts(read_locations(spark, locations_path), job, partitions), responses_path)
-    return run_bronze(spark.read.schema(FETCH_RESPONSES).parquet(responses_path), out_dir)
+    """City list CSV to fetched responses to Bronze."""
+    return run_bronze(fetched_responses(spark, locations_path, out_dir, job, partitions), out_dir)
 
 
 def read_bronze_records(spark: SparkSession, path: str) -> DataFrame:
@@ -154,7 +156,7 @@ def bronze_to_warehouse_refresh(
 
 
 @dataclass
-class DailyRun:
+class FullRun:
     bronze: BronzeOutput
     silver: SilverOutput
     gold_path: str
@@ -162,28 +164,45 @@ class DailyRun:
     rejected_rows_path: str | None
 
 
-def run_daily(
-    spark: SparkSession,
-    locations_path: str,
-    out_dir: str,
-    warehouse,
-    loaded_at: dt.datetime,
-    job: FetchJob | None = None,
-    partitions: int = 8,
-) -> DailyRun:
-    """One scheduled run: cities to fetched responses to Bronze to Silver to
-    Gold, then the star load; every step reads what the previous one wrote.
+def run_all(responses_df: DataFrame, out_dir: str, warehouse: Warehouse, loaded_at: dt.datetime) -> FullRun:
+    """Fetched responses to Bronze, Silver, Gold and the warehouse; every step reads what the previous one wrote.
 
-    A batch that breaks a warehouse rule leaves the warehouse unchanged; its
-    rows are written with the broken rules under ``rejected_rows``.
+    Works in an empty place and again in the same folders: layers are
+    replaced, warehouse tables are created where absent, and known cities and
+    facts keep their ids.  A batch with a row that breaks a warehouse rule
+    changes neither table; its broken rows are written with the rules under
+    ``rejected_rows``.
     """
-    bronze = run_extraction(spark, locations_path, out_dir, job, partitions)
+    spark = responses_df.sparkSession
+    warehouse.create()
+    bronze = run_bronze(responses_df, out_dir)
     silver_out = run_silver(files.read_bronze(spark, bronze.bronze_path), out_dir)
     silver = spark.read.schema(SILVER).parquet(silver_out.parquet_path)
     gold_path = run_gold(silver, out_dir)
     try:
-        return DailyRun(bronze, silver_out, gold_path, star_load(warehouse, silver, loaded_at), None)
+        return FullRun(bronze, silver_out, gold_path, star_load(warehouse, silver, loaded_at), None)
     except LoadRejected as rejected:
         path = f"{out_dir}/rejected_rows"
         files.write_parquet(rejected.violations, path)
-        return DailyRun(bronze, silver_out, gold_path, None, path)
+        return FullRun(bronze, silver_out, gold_path, None, path)
+
+
+def run_daily(
+    spark: SparkSession,
+    locations_path: str,
+    out_dir: str,
+    warehouse: Warehouse,
+    loaded_at: dt.datetime,
+    job: FetchJob | None = None,
+    partitions: int = 8,
+) -> FullRun:
+    """One scheduled run: the cities' forecasts are fetched, and ``run_all`` takes them on."""
+    return run_all(fetched_responses(spark, locations_path, out_dir, job, partitions), out_dir, warehouse, loaded_at)
+
+
+def first_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stages from recorded responses into an empty place; returns the facts of the new warehouse."""
+    root = work_dir(spark, "first-run")
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    run_all(read_table(spark, tables_dir, "fetch_responses"), root, warehouse, DEFAULT_LOADED_AT)
+    return loaded_facts(warehouse)

@@ -33,7 +33,9 @@ class VersionedTable:
     def _log(self) -> list:
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self.log_path).orderBy("version").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def labels(self) -> set[str]:
