@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -49,8 +48,9 @@ def byte_letters() -> list[str]:
 @lru_cache(maxsize=1)
 def _kinds() -> np.ndarray:
     """The kind of every code point, as the split into words tells them apart."""
-    groups = {"L": LETTER, "N": NUMBER}
-    kinds = np.array([groups.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], dtype=np.uint8)
+    points = [*map(chr, range(0x110000))]
+    letters, numeric = (np.fromiter(map(test, points), dtype=bool, count=len(points)) for test in (str.isalpha, str.isnumeric))
+    kinds = np.where(letters, LETTER, np.where(numeric, NUMBER, OTHER)).astype(np.uint8)
     kinds[[c for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]] = WHITE
     kinds[ord(" ")] = SPACE
     return kinds

@@ -14,6 +14,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ _LETTER = 1 << BITS
 def _symbols() -> np.ndarray:
     """For each code point its symbol (0: not part of a word), plus a bit for letters."""
     table = np.zeros(0x110000, dtype=np.int16)
-    for point in range(0x110000):
+    # The planes in between hold neither letters nor marks.
+    for point in chain(range(0x40000), range(0xE0000, 0xE1000)):
         char = chr(point)
         kind = unicodedata.category(char)[0]
         if kind in "LM":

@@ -15,14 +15,14 @@ import numpy as np
 #: A pair is replaced if it occurs so often: a rule takes the place of about three symbols.
 LEAST = 8
 #: A round takes all pairs that occur at least 1/SPREAD times as often as the most frequent one.
-SPREAD = 50
+SPREAD = 100
 #: Rounds end when one replaces less than 1/GAIN of the symbols.
 GAIN = 30
-_FILTER_BITS = 20
+_TABLE_BITS = 20
 
 
-def _bucket(pairs: np.ndarray) -> np.ndarray:
-    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _FILTER_BITS)
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
 
 
 @dataclass
@@ -94,12 +94,12 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[Gramma
         chosen = _frequent(pairs)
         if not len(chosen):
             break
-        likely = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        likely[_bucket(chosen)] = True
-        at = np.flatnonzero(likely[_bucket(pairs)])
-        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
-        real = chosen[rule] == pairs[at]
-        at, rule = at[real], rule[real]
+        # Of chosen pairs that share a slot only the last one is replaced; the others wait for the next round.
+        table = np.zeros(1 << _TABLE_BITS, dtype=np.int32)
+        table[_slot(chosen)] = np.arange(len(chosen))
+        rule = table[_slot(pairs)]
+        at = np.flatnonzero(chosen[rule] == pairs)
+        rule = rule[at]
         # Of pairs that overlap one after another, every second one is replaced.
         order = np.arange(len(at))
         chain = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) == 1, 0, order))
