@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.text import one_decimal
+from stormledger.operators.keys import assign_dense_ids
 from stormledger.operators.star import STAR_SQL
 
 def city_options(view: DataFrame) -> DataFrame:
@@ -85,106 +86,107 @@ def kpi_summary(view: DataFrame) -> DataFrame:
     )
 
 
+#: Dates are numbered from 1 January of the year 1; this many doublings of a day span all of them.
+_DAY_ZERO, _DOUBLINGS = -719162, 22
+
+
+def _blocks_of_range(first: Column, after: Column) -> Column:
+    """The blocks (size, block) that cover the days from ``first`` up to ``after``, no day twice.
+
+    Block b of size k holds the 2**k days from b * 2**k on.  A range needs two
+    blocks of each size at most: one where it begins and one where it ends.
+    """
+
+    def ends(k: Column) -> Column:
+        width = F.call_function("shiftleft", F.lit(1), k)
+        low, high = F.ceil(first / width).cast("int"), F.floor(after / width).cast("int")
+        left = F.when((low < high) & (low % 2 == 1), F.struct(k.alias("size"), low.alias("block")))
+        right = F.when((low + low % 2 < high) & (high % 2 == 1), F.struct(k.alias("size"), (high - 1).alias("block")))
+        return F.array_compact(F.array(left, right))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_DOUBLINGS)), ends))
+
+
+def _partial_figures() -> list[Column]:
+    """Figures merged from partial ones, the risky periods first."""
+    return [F.sum("risky").alias("risky"), F.max("max_temp").alias("max_temp"), F.max("max_precip").alias("max_precip"), F.min("peak").alias("peak")]
+
+
+def _figures_by_block(cells: DataFrame) -> DataFrame:
+    """Figures of all cities for each block of days and risk level, with the cities as a bitmap.
+
+    Cities are numbered, and ``part`` says which stretch of the numbers a row's
+    bitmap holds, so bitmaps have a fixed size however many cities there are.
+    """
+    figures = _partial_figures()
+    numbers = assign_dense_ids(cells.select("city_name").distinct(), ["city_name"], 0, "number")
+    part = F.bitmap_bucket_number("number").alias("part")
+    days = cells.join(numbers, "city_name").groupBy("forecast_date", "risk_level", part)
+    days = days.agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("cities"), *figures)
+    size = F.explode(F.sequence(F.lit(0), F.lit(_DOUBLINGS))).alias("size")
+    sized = days.select("*", (F.unix_date("forecast_date") - _DAY_ZERO).alias("day"), size)
+    block = F.expr("shiftright(day, size)").alias("block")
+    return sized.groupBy("size", block, "risk_level", "part").agg(F.bitmap_or_agg("cities").alias("cities"), *figures)
+
+
 def kpi_by_filter(view: DataFrame, filters: DataFrame) -> DataFrame:
     """Headline figures for every saved selection, without a cross join.
 
     The view is first reduced to cells of (city, date, level), whose partial
     figures merge exactly.  A selection with a city list is joined to the
-    cells of its cities.  A selection without one is joined on the dates it
-    spans (its date range clipped to the view's bounds, or every date): its
-    maxima, counts and peak come from per-(date, level) partials, and only
-    the distinct-city count reads the slim (date, level, city) keys.  Level
-    and date conditions are ordinary filters.  Work grows with the cells
-    each selection keeps, never with filters x rows.
+    cells of its cities.  A selection of all cities is joined to figures of
+    whole blocks of days: about two blocks for each doubling of its range,
+    whatever the number of cities.  Distinct cities are counted exactly, as
+    the bits set in merged bitmaps.
     """
     cells = (
         view.where(F.col("city_name").isNotNull() & F.col("forecast_date").isNotNull())
         .groupBy("city_name", "forecast_date", "risk_level")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
             F.sum(F.when(~F.col("risk_level").eqNullSafe("faible"), 1).otherwise(0)).alias("risky"),
             F.max("temp_max").alias("max_temp"),
             F.max("precipitation_sum").alias("max_precip"),
             F.min(_peak_key()).alias("peak"),
         )
     )
-    bounds = view.agg(F.min("forecast_date").alias("lo"), F.max("forecast_date").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return filters.sparkSession.createDataFrame([], _kpi_by_filter_schema())
-
     f = filters.select(
         "filter_id",
         F.coalesce(F.col("cities"), F.array().cast("array<string>")).alias("cities"),
-        F.coalesce(F.col("dates"), F.array().cast("array<date>")).alias("dates"),
+        F.coalesce(F.size("dates") == 2, F.lit(False)).alias("ranged"),
+        F.get("dates", 0).alias("d1"),
+        F.get("dates", 1).alias("d2"),
         F.coalesce(F.col("levels"), F.array().cast("array<string>")).alias("levels"),
-    ).withColumn("ranged", F.size("dates") == 2)
-    f = f.withColumn("d1", F.get("dates", 0)).withColumn("d2", F.get("dates", 1))
-    in_range = (F.col("forecast_date") >= F.col("d1")) & (F.col("forecast_date") <= F.col("d2"))
-    keep = (~F.col("ranged") | F.coalesce(in_range, F.lit(False))) & (
-        (F.size("levels") == 0) | F.coalesce(F.array_contains("levels", F.col("risk_level")), F.lit(False))
     )
-    figures = [
-        F.max("max_temp").alias("max_temp"),
-        F.max("max_precip").alias("max_precip"),
-        F.sum("risky").alias("risky_periods"),
-        F.min("peak").alias("peak"),
-    ]
+    kept_level = (F.size("levels") == 0) | F.coalesce(F.array_contains("levels", F.col("risk_level")), F.lit(False))
+    partial = _partial_figures()
+    figures = [x.alias("risky_periods") if i == 0 else x for i, x in enumerate(partial)]
 
+    in_range = F.coalesce((F.col("forecast_date") >= F.col("d1")) & (F.col("forecast_date") <= F.col("d2")), F.lit(False))
     by_city = (
         f.where(F.size("cities") > 0)
         .select("filter_id", "ranged", "d1", "d2", "levels", F.explode(F.array_distinct("cities")).alias("city_name"))
         .join(cells, "city_name")
-        .where(keep)
+        .where((~F.col("ranged") | in_range) & kept_level)
         .groupBy("filter_id")
         .agg(F.count_distinct("city_name").alias("city_count"), *figures)
     )
 
-    start = F.when(F.col("ranged"), F.greatest(F.col("d1"), F.lit(lo))).otherwise(F.lit(lo))
-    stop = F.when(F.col("ranged"), F.least(F.col("d2"), F.lit(hi))).otherwise(F.lit(hi))
-    days = (
+    first = F.when(F.col("ranged"), F.unix_date("d1") - _DAY_ZERO).otherwise(0)
+    after = F.when(F.col("ranged"), F.unix_date("d2") - _DAY_ZERO + 1).otherwise(1 << _DOUBLINGS)
+    by_date = (
         f.where(F.size("cities") == 0)
-        .where(start <= stop)
-        .select("filter_id", "ranged", "d1", "d2", "levels", F.explode(F.sequence(start, stop)).alias("forecast_date"))
-    )
-    day_cells = cells.groupBy("forecast_date", "risk_level").agg(
-        F.max("max_temp").alias("max_temp"),
-        F.max("max_precip").alias("max_precip"),
-        F.sum("risky").alias("risky"),
-        F.min("peak").alias("peak"),
-    )
-    day_figures = days.join(day_cells, "forecast_date").where(keep).groupBy("filter_id").agg(*figures)
-    city_keys = cells.select("forecast_date", "risk_level", "city_name")
-    day_counts = (
-        days.join(city_keys, "forecast_date")
-        .where(keep)
+        .select("filter_id", "levels", F.inline(_blocks_of_range(first, after)))
+        .join(_figures_by_block(cells), ["size", "block"])
+        .where(kept_level)
+        .groupBy("filter_id", "part")
+        .agg(F.bitmap_count(F.bitmap_or_agg("cities")).alias("cities"), *partial)
         .groupBy("filter_id")
-        .agg(F.count_distinct("city_name").alias("city_count"))
+        .agg(F.sum("cities").alias("city_count"), *figures)
     )
-    by_date = day_counts.join(day_figures, "filter_id")
-
     out = by_city.unionByName(by_date)
     return out.select("filter_id", "city_count", "max_temp", "max_precip", "risky_periods", *_kpi_from_peak())
 
 
-def _kpi_by_filter_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [
-            T.StructField("filter_id", T.LongType()),
-            T.StructField("city_count", T.LongType()),
-            T.StructField("max_temp", T.DecimalType(4, 1)),
-            T.StructField("max_precip", T.DecimalType(5, 1)),
-            T.StructField("risky_periods", T.LongType()),
-            T.StructField("peak_city", T.StringType()),
-            T.StructField("peak_date", T.DateType()),
-            T.StructField("peak_score", T.DecimalType(5, 2)),
-            T.StructField("peak_level", T.StringType()),
-        ]
-    )
-
-
 def risk_alert(kpis: DataFrame, keys: Sequence[str] = ("filter_id",)) -> DataFrame:
     """Alert line and extreme-value captions from headline figures.
 
