@@ -71,7 +71,7 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with pseudonyms for personal data and secrets, and their number."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonyms.with_pseudonyms(documents, key="documents", count="n_pseudonyms")
+    return pseudonyms.with_pseudonyms(documents, key=pseudonyms.pseudonym_key(spark), count="n_pseudonyms")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
