@@ -27,7 +27,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with pseudonyms in place of personal data and secrets."""
-    return pseudonyms.with_pseudonyms(docs, key="documents").withColumn("n_chars", F.length("text").cast("long"))
+    return pseudonyms.with_pseudonyms(docs, key=pseudonyms.pseudonym_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
