@@ -39,11 +39,13 @@ def outcome(status_code: str = "status_code", payload: str = "_payload") -> Colu
 def _with_payload(responses: DataFrame) -> DataFrame:
     """Adds the body parsed once as a variant (``_payload``) and the outcome.
 
-    The parser stops after the first value of a text.  Parsed as the one
-    element of a list, a body with anything after its value is not complete.
+    The parser stops after the first value of a text.  The body is therefore
+    parsed as the first element of a list whose second one is the body's own
+    hash: anything after the body's value would keep that from its place.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    alone = F.array_size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    mark = F.sha2("body", 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]')))
+    alone = (F.array_size(F.try_variant_get(listed, "$", "array<variant>")) == 2) & (F.try_variant_get(listed, "$[1]", "string") == mark)
     payload = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
     return responses.withColumn("_payload", payload).withColumn("outcome", outcome())
 

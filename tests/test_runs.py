@@ -55,9 +55,9 @@ def test_null_keys_are_replaced(spark, tmp_path):
 def test_text_after_the_json_object_is_no_valid_body(spark):
     from stormledger.operators.responses import classify_responses
 
-    bodies = ['{"daily": {}}', '{"daily": {}} trailing', '{"daily": {}}, {}', "[]", None]
+    bodies = ['{"daily": {}}', '{"daily": {}} trailing', '{"daily": {}}, {}', "[]", None, '{"daily": {}}] trailing', '{"daily": {}}, "x"] y', '{"daily": {}},']
     rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "i int, status_code int, body string")
-    assert [r.outcome for r in classify_responses(rows).orderBy("i").collect()] == ["ok"] + ["invalid_body"] * 4
+    assert [r.outcome for r in classify_responses(rows).orderBy("i").collect()] == ["ok"] + ["invalid_body"] * 7
 
 
 def silver_of(spark, rows):

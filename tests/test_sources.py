@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stormledger.operators.flatten import silver_from_bronze
 from stormledger.schemas import SILVER
 from stormledger.sources import files
-from stormledger.sources.locations import read_locations
+from stormledger.sources.locations import import_city_lists, read_locations
 
 HEADER = "lng,city,population,lat,extra_note\n"
 ROWS = [
@@ -67,6 +67,18 @@ def test_encoding_is_decided_per_file(spark, tmp_path):
     assert sorted(r.city for r in read_locations(spark, str(d)).collect()) == ["Bréval", "Côte"]
 
 
+def test_quoted_line_ends_spaces_in_names_and_many_files(spark, tmp_path):
+    for i in range(300):
+        text = f'lng,note,lat,city\n{i},"a\nb ""{i}""\r\nc",1.5,"Côte {i}"\n'
+        (tmp_path / f"list {i} é%20.csv").write_bytes(text.encode("latin-1" if i % 2 else "utf-8"))
+    (tmp_path / "broken one.csv").write_text("city,lat\nAlder,1.0\n")
+    (tmp_path / "no header.csv").write_text("\n")
+    records, aside = import_city_lists(spark, str(tmp_path))
+    found = sorted((r.lng, r.city, r.note, r.encoding) for r in records.collect())
+    assert found == [(i, f"Côte {i}", f'a\nb "{i}"\r\nc', "latin-1" if i % 2 else "utf-8") for i in range(300)]
+    assert sorted(r.missing for r in aside.collect()) == [["city", "lat", "lng"], ["lng"]]
+
+
 def test_silver_csv_round_trip_is_exact(spark, tmp_path):
     ts = dt.datetime(2025, 3, 1, 6, 0, 0, 123456)
     rows = [
