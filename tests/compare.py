@@ -44,10 +44,13 @@ def rows_of(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
-def assert_same(spark_df, con, sql: str, ordered: bool = False):
+def assert_same(spark_df, con, sql: str, ordered: bool | tuple[int, ...] = False):
+    """Equal rows, in the same order if ``ordered``, or ordered alike in the columns that it numbers."""
     got = rows_of(spark_df)
     want = [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-    if not ordered:
+    if isinstance(ordered, tuple):
+        assert [[r[i] for i in ordered] for r in got] == [[r[i] for i in ordered] for r in want]
+    if ordered is not True:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
