@@ -11,10 +11,10 @@ responses once and read them back before using them.
 from __future__ import annotations
 
 import datetime as dt
+import email.utils
+import http.client
 import time
-import urllib.error
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -51,24 +51,50 @@ class Answer:
     status: int | None
     body: str | None = None
     error: str | None = None
+    #: Seconds that the service asks to wait before the next try.
+    retry_after: float | None = None
 
 
 Transport = Callable[[str, dict, float, dict], Answer]
 
 
-def http_transport() -> Transport:
-    """A transport over HTTP GET with the standard library."""
+def _seconds(header: str | None) -> float | None:
+    """The wait that a Retry-After header asks for: a number of seconds or a date."""
+    if not header:
+        return None
+    try:
+        return max(0.0, float(header))
+    except ValueError:
+        pass
+    try:
+        return max(0.0, email.utils.parsedate_to_datetime(header).timestamp() - time.time())
+    except ValueError:
+        return None
+
 
-    def get(url: str, params: dict, timeout: float, context: dict) -> Answer:
-        full = f"{url}?{urllib.parse.urlencode(params)}"
+def http_transport() -> Transport:
+    """A transport over HTTP GET that keeps its connection open from one request to the next."""
+    idle: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def get(url: str, params: dict, timeout: float, context: dict, redirects: int = 5) -> Answer:
+        parts = urllib.parse.urlsplit(url)
+        host = parts.scheme, parts.netloc
+        kind = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
+        connection = idle.pop(host, None) or kind(parts.netloc, timeout=timeout)
+        query = "&".join(filter(None, (parts.query, urllib.parse.urlencode(params))))
         try:
-            with urllib.request.urlopen(full, timeout=timeout) as resp:
-                return Answer(resp.status, resp.read().decode("utf-8", errors="replace"))
-        except urllib.error.HTTPError as err:
-            body = err.read().decode("utf-8", errors="replace") if err.fp else None
-            return Answer(err.code, body, f"HTTP {err.code}")
-        except (urllib.error.URLError, TimeoutError, OSError) as err:
+            connection.request("GET", f"{parts.path or '/'}?{query}")
+            response = connection.getresponse()
+            body = response.read().decode("utf-8", errors="replace")
+        except (OSError, http.client.HTTPException) as err:
+            connection.close()
             return Answer(None, None, f"{type(err).__name__}: {err}")
+        idle[host] = connection
+        location = response.headers.get("Location")
+        if response.status in (301, 302, 303, 307, 308) and location and redirects:
+            return get(urllib.parse.urljoin(url, location), {}, timeout, context, redirects - 1)
+        error = f"HTTP {response.status}" if response.status >= 300 else None
+        return Answer(response.status, body, error, _seconds(response.headers.get("Retry-After")))
 
     return get
 
@@ -83,7 +109,8 @@ def fetch_with_retries(transport: Transport, url: str, params: dict, policy: Ret
     attempts = []
     for n in range(policy.retries + 1):
         if n:
-            sleep(policy.wait(n))
+            asked = attempts[-1][1].retry_after
+            sleep(policy.wait(n) if asked is None else asked)
         at = dt.datetime.now()
         answer = transport(url, params, policy.timeout_s, context)
         attempts.append((at, answer))

@@ -94,3 +94,43 @@ def test_daily_run_from_cities_to_warehouse(spark, tmp_path):
     assert daily.rejected_rows_path is None and wh.current() == daily.run
     rows = loaded_facts(wh).collect()
     assert [(r.city_name, str(r.forecast_date), float(r.temp_max)) for r in rows] == [("Alder", "2025-01-01", 12.0)]
+
+
+def test_one_connection_serves_all_requests_and_retry_after_is_kept(monkeypatch):
+    from email.message import Message
+    from stormledger.sources import fetch
+
+    opened, asked, waits = [], [], []
+    # Answers made up for the test: throttled, moved, found, then a broken connection.
+    answers = [(429, {"Retry-After": "7"}), (503, {}), (302, {"Location": "/new?x=1"}), (200, {}), None, (200, {})]
+
+    class Connection:
+        def __init__(self, host, timeout):
+            opened.append(host)
+
+        def request(self, method, path):
+            asked.append(path)
+            self.answer = answers.pop(0)
+            if self.answer is None:
+                raise ConnectionResetError("closed")
+
+        def getresponse(self):
+            self.status, self.headers = self.answer[0], Message()
+            for name, value in self.answer[1].items():
+                self.headers[name] = value
+            return self
+
+        def read(self):
+            return "é".encode()
+
+        def close(self):
+            pass
+
+    monkeypatch.setattr(fetch.http.client, "HTTPSConnection", Connection)
+    transport = fetch.http_transport()
+    found = fetch.fetch_with_retries(transport, "https://example.org/v1", {"a": 1}, fetch.RetryPolicy(), {}, waits.append)
+    assert [a.status for _, a in found] == [429, 503, 200] and found[-1][1].body == "é"
+    assert waits == [7.0, 2.0] and asked == ["/v1?a=1"] * 3 + ["/new?x=1"] and len(opened) == 1
+    again = fetch.fetch_with_retries(transport, "https://example.org/v1", {}, fetch.RetryPolicy(), {}, waits.append)
+    assert [a.status for _, a in again] == [None, 200] and len(opened) == 2
+    assert fetch._seconds("Wed, 21 Oct 2015 07:28:00 GMT") == 0 and fetch._seconds("soon") is None
