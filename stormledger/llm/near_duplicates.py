@@ -10,11 +10,13 @@ are verified on whole sets, once a pair.
 Groups are found without comparing all their pairs.  First every shingle's
 classes are compared with the most typical one of them.  Then only classes
 that still lie in different groups are compared with each other.  Where links
-are counted, all other candidate pairs are compared after that as well.
+are counted, the classes of a group are then compared block by block, and only
+sums leave a task, never the pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,9 @@ WORDS = 5
 SIMILARITY = 80
 #: Shingles are ranked by the frequency of their hash bucket; so many bits name the bucket.
 RANK_BITS = 24
+#: Shingles in a block of classes that one task compares with another block; a class counts as ``CLASS`` more.
+BLOCK = 1 << 18
+CLASS = 256
 
 
 def _sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
@@ -134,10 +139,10 @@ def _places(profiles: DataFrame) -> DataFrame:
     return rows.mapInArrow(spread, "class long, order long, n long, place long, shingle long").join(shared, "shingle").distinct()
 
 
-def _links(pairs: DataFrame, texts: DataFrame, members: DataFrame, words: int, similarity: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) of classes whose whole sets are similar enough."""
-    wanted = members.join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class")
-    passing = pairs.sparkSession.sparkContext.broadcast(hash_filter(wanted.select(F.xxhash64("doc_id"))))
+def _whole_sets(classes: DataFrame, texts: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """(class, shingles) for ``classes``, each read from the text of one of its members."""
+    wanted = members.join(classes, "class")
+    passing = classes.sparkSession.sparkContext.broadcast(hash_filter(wanted.select(F.xxhash64("doc_id"))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -149,6 +154,14 @@ def _links(pairs: DataFrame, texts: DataFrame, members: DataFrame, words: int, s
                 seen.update(new)
                 yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array([sets[c] for c in new], pa.binary())], ["class", "shingles"])
 
+    # Sets go under their own names, since an id may stand for several texts.
+    sets = texts.select(F.xxhash64("doc_id"), "text").mapInArrow(read, "class long, shingles binary")
+    return sets.join(wanted.select("class"), "class").dropDuplicates(["class"])
+
+
+def _links(pairs: DataFrame, texts: DataFrame, members: DataFrame, words: int, similarity: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of classes whose whole sets are similar enough."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -161,9 +174,7 @@ def _links(pairs: DataFrame, texts: DataFrame, members: DataFrame, words: int, s
                 keep.append(np.minimum(*parts).sum() >= least and len(np.intersect1d(x, y, assume_unique=True)) >= least)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # Each class is read from the texts with the id of one of its members, under the name of the set itself.
-    sets = texts.select(F.xxhash64("doc_id"), "text").mapInArrow(read, "class long, shingles binary")
-    sets = sets.join(wanted.select("class"), "class").dropDuplicates(["class"])
+    sets = _whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), texts, members, words)
     x, y = (sets.select(F.col("class").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
     return pairs.join(x, "a").join(y, "b").select("a", "b", "of_a", "of_b").mapInArrow(verify, "a long, b long")
 
@@ -176,15 +187,88 @@ def _candidates(found: DataFrame, similarity: int) -> DataFrame:
     return found.groupBy(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).agg(F.count("*").alias("common"), F.max(lacking).alias("lacking"))
 
 
-def _link_counts(profiles: DataFrame, links: DataFrame | None) -> DataFrame:
+def _linked(sets: list[np.ndarray], similarity: int) -> np.ndarray:
+    """A table of which sets are similar enough; none is linked with itself."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    # Only shingles of several sets add to what two have in common.
+    several = times > 1
+    keep = several[column]
+    row, column = row[keep], (np.cumsum(several) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    width = 2048
+    for low in range(0, int(several.sum()), width):
+        of = slice(*np.searchsorted(column, (low, low + width)))
+        has = np.zeros((len(sets), width), dtype=np.float32)
+        has[row[of], column[of] - low] = 1
+        common += has @ has.T
+    linked = (100 + similarity) * common.astype(np.int64) >= similarity * (sizes[:, None] + sizes)
+    np.fill_diagonal(linked, False)
+    return linked
+
+
+def _compared_blocks(classes: DataFrame, similarity: int) -> DataFrame:
+    """``classes`` (class, part, n, rows) with ``pair``, once for each pair of blocks that a class is compared in.
+
+    Linked sets lie in one part and differ little in size.  So a large part is
+    cut by size, where only neighbouring sizes can be linked, and then into
+    blocks of about equal weight.
+    """
+    weight = F.sum(F.col("n") + CLASS)
+    step = math.log(100 / similarity) + 1e-6  # a little wide, for rounding
+    size = F.when(F.col("weight") > BLOCK, F.floor(F.log("n") / step)).otherwise(0)
+    sized = classes.join(classes.groupBy("part").agg(weight.alias("weight")), "part").withColumn("size", size)
+    blocks = sized.groupBy("part", "size").agg((1 + F.floor(weight / BLOCK)).alias("blocks"))
+    for name, shift in (("above", 1), ("below", -1)):
+        blocks = blocks.join(blocks.select("part", (F.col("size") - shift).alias("size"), F.col("blocks").alias(name)), ["part", "size"], "left")
+    placed = sized.join(blocks, ["part", "size"]).withColumn("block", F.expr("pmod(xxhash64(class), blocks)"))
+    pairs = """explode(concat(
+        transform(sequence(0, blocks - 1), o -> struct(size as low, least(block, o) as x, size as high, greatest(block, o) as y)),
+        if(above is null, array(), transform(sequence(0, above - 1), o -> struct(size as low, block as x, size + 1 as high, o as y))),
+        if(below is null, array(), transform(sequence(0, below - 1), o -> struct(size - 1 as low, o as x, size as high, block as y)))))"""
+    return placed.select("class", "part", "n", "rows", "size", "block", F.expr(pairs).alias("pair"))
+
+
+def _other_rows(classes: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """(class, others): how many rows lie in the other classes that each of ``classes`` is linked with."""
+
+    def total(pair: list[list]) -> pa.RecordBatch:
+        names, rows, sides, found = zip(*pair, strict=True)
+        linked = _linked([np.frombuffer(s, dtype=np.uint64) for s in found], similarity)
+        side = np.array(sides)
+        if side.any():  # two blocks: what lies within one of them is counted elsewhere
+            linked &= side[:, None] != side
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(linked @ np.array(rows, dtype=np.int64))], ["class", "others"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, pair = None, []
+        for batch in batches:
+            for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if key != name and pair:
+                    yield total(pair)
+                    pair = []
+                name = key
+                pair.append(row)
+        if pair:
+            yield total(pair)
+
+    compared = _compared_blocks(classes, similarity)
+    side = F.expr("case when pair.low = pair.high and pair.x = pair.y then 0 when size = pair.low and block = pair.x then 1 else 2 end")
+    key = F.concat_ws(" ", "part", "pair.low", "pair.x", "pair.high", "pair.y")
+    rows = compared.select("class", "rows", side.alias("side"), key.alias("key")).join(sets, "class").select("key", "class", "rows", "side", "shingles")
+    sums = rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "class long, others long")
+    return sums.groupBy("class").agg(F.sum("others").alias("others"))
+
+
+def _link_counts(profiles: DataFrame, others: DataFrame | None) -> DataFrame:
     """(class, text_hash, links): how many rows with another text each text is linked with."""
     texts = profiles.where("class is not null").groupBy("class", "text_hash").agg(F.count("*").alias("copies"))
     classes = texts.groupBy("class").agg(F.sum("copies").alias("rows"))
-    if links is None:
-        return texts.join(classes, "class").select("class", "text_hash", (F.col("rows") - F.col("copies")).alias("links"))
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("of", "class")
-    others = both.join(classes, "class").groupBy(F.col("of").alias("class")).agg(F.sum("rows").alias("others"))
-    found = texts.join(classes, "class").join(others, "class", "left")
+    found = texts.join(classes, "class")
+    found = found.withColumn("others", F.lit(0)) if others is None else found.join(others, "class", "left")
     return found.select("class", "text_hash", (F.col("rows") - F.col("copies") + F.coalesce("others", F.lit(0))).alias("links"))
 
 
@@ -200,7 +284,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     ``component_id`` is the smallest doc_id that links lead to.  One text of
     each group, told by doc_id and text_hash, is its representative.  ``count``
     names an added column with the number of rows of another text that a row is
-    linked with; it takes comparing all candidate pairs, also within groups.
+    linked with; it takes comparing the texts of each group with each other.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -208,7 +292,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     profiles = stored(_profiles(texts, ranks, words, similarity))
     members = profiles.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
-    every = places = stored(_places(profiles).withColumn("part", F.col("class")))
+    places = stored(_places(profiles).withColumn("part", F.col("class")))
     links = tested = None
     exhaustive, open_pairs = False, float("inf")
     while not exhaustive:
@@ -235,16 +319,15 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
             places = stored(places.withColumn("part", F.coalesce("part", "class")))
 
     rows = profiles.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "class")
+    parts = stored(components(links).toDF("class", "part")) if links is not None else None
     if count:
-        known = links
-        if links is not None:
-            found = every.alias("x").join(every.alias("y"), F.expr(f"x.shingle = y.shingle and x.class < y.class and {_possible(similarity)}"))
-            pairs = _candidates(found, similarity).where(f"{100 + similarity} * common >= lacking").select("a", "b")
-            pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
-            known = links.union(stored(_links(pairs, texts, members, words, similarity)))
-        rows = rows.join(_link_counts(profiles, known), ["class", "text_hash"], "left")
-    if links is not None:
-        rows = rows.join(components(links).toDF("class", "part"), "class", "left").withColumn("class", F.coalesce("part", "class"))
+        others = None
+        if parts is not None:
+            classes = profiles.where("class is not null").groupBy("class").agg(F.max("n").alias("n"), F.count("*").alias("rows")).join(parts, "class")
+            others = _other_rows(classes, _whole_sets(parts.select("class"), texts, members, words), similarity)
+        rows = rows.join(_link_counts(profiles, others), ["class", "text_hash"], "left")
+    if parts is not None:
+        rows = rows.join(parts, "class", "left").withColumn("class", F.coalesce("part", "class"))
     first = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
     representative = F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")))
     component = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))

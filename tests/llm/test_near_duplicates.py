@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from stormledger.llm import near_duplicates
 from stormledger.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 
 
@@ -93,7 +94,9 @@ def test_repeated_id_with_other_texts(spark):
     assert without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count() == 2
 
 
-def test_link_counts_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3000])
+def test_link_counts_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rows = made_up_texts()
     rows += [(i + 1000, text) for i, text in rows[:30]]  # copies
     sets = [shingles(text) for _, text in rows]
