@@ -26,7 +26,7 @@ def summed_buckets(rows: DataFrame, buckets: int, indices: Callable[[pa.RecordBa
     is collected.
     """
     size = min(buckets, CHUNK)
-    kind = finish(np.zeros(1, dtype=np.int64)).dtype
+    empty = finish(np.zeros(1, dtype=np.int64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, dtype=np.uint32)
@@ -52,9 +52,9 @@ def summed_buckets(rows: DataFrame, buckets: int, indices: Callable[[pa.RecordBa
             yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int32()), "counts": [finish(totals[chunk]).tobytes()]})
 
     schema = "chunk int, counts binary"
-    out = finish(np.zeros(buckets, dtype=np.int64))
+    out = np.full(buckets, empty[0])
     for row in rows.mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).toLocalIterator():
-        out[row.chunk * size : (row.chunk + 1) * size] = np.frombuffer(row.counts, dtype=kind)
+        out[row.chunk * size : (row.chunk + 1) * size] = np.frombuffer(row.counts, dtype=empty.dtype)
     return out
 
 
