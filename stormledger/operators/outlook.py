@@ -42,18 +42,22 @@ def forecast_measures(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _with_observation(forecasts: DataFrame, cities: DataFrame, observed: DataFrame, measures: list[str]) -> DataFrame:
-    """Forecasts with ``days_ahead`` and, as ``seen``, the last report on their city and day."""
-    last = observed.groupBy("city_id", F.col("observed_date").alias("date")).agg(
+def last_reports(observed: DataFrame, measures: list[str]) -> DataFrame:
+    """(city_id, date, seen): the last report on each city and day."""
+    return observed.groupBy("city_id", F.col("observed_date").alias("date")).agg(
         F.max(F.struct("reported_at", "observation_id", *measures)).alias("seen")
     )
+
+
+def with_observation(forecasts: DataFrame, cities: DataFrame, observed: DataFrame, measures: list[str]) -> DataFrame:
+    """Forecasts with ``days_ahead`` and, as ``seen``, the last report on their city and day."""
     keyed = forecasts.join(cities.select("city_id", F.col("city_name").alias("city")), "city")
-    return keyed.join(last, ["city_id", "date"]).withColumn("days_ahead", F.datediff("date", F.to_date("extracted_at")))
+    return keyed.join(last_reports(observed, measures), ["city_id", "date"]).withColumn("days_ahead", F.datediff("date", F.to_date("extracted_at")))
 
 
 def forecast_error_by_horizon(forecasts: DataFrame, cities: DataFrame, observed: DataFrame) -> DataFrame:
     """Mean absolute error by days ahead and measure, over pairs of finite values."""
-    pairs = _with_observation(forecasts, cities, observed, COMPARED)
+    pairs = with_observation(forecasts, cities, observed, COMPARED)
 
     def error(measure: str) -> Column:
         forecast, seen = F.col(measure), F.col(f"seen.{measure}")
@@ -68,7 +72,7 @@ def forecast_error_by_horizon(forecasts: DataFrame, cities: DataFrame, observed:
 def alert_verification(silver: DataFrame, cities: DataFrame, observed: DataFrame) -> DataFrame:
     """Forecasts by days ahead, forecast risk level and the level of the weather that came."""
     forecasts = gold_from_silver(silver).select("city", "date", "extracted_at", F.col("risk_level").alias("forecast_level"))
-    matched = _with_observation(forecasts, cities, observed, SCORED)
+    matched = with_observation(forecasts, cities, observed, SCORED)
     for measure in SCORED:
         matched = matched.where(F.col(f"seen.{measure}").isNotNull() & ~F.isnan(f"seen.{measure}"))
     level = scoring.risk_level(scoring.risk_score(*[F.col(f"seen.{m}") for m in SCORED]))
@@ -117,7 +121,7 @@ changes AS (
 SELECT city, fetch_day, COUNT(*), AVG(change), MAX(change) FROM changes WHERE change IS NOT NULL GROUP BY 1, 2
 """
 
-_LAST_REPORTS_SQL = """
+LAST_REPORTS_SQL = """
 SELECT * FROM observed_weather
 QUALIFY ROW_NUMBER() OVER (PARTITION BY city_id, observed_date ORDER BY reported_at DESC, observation_id DESC) = 1
 """
@@ -126,7 +130,7 @@ FORECAST_ERROR_BY_HORIZON_SQL = "\nUNION ALL\n".join(
     f"""SELECT date_diff('day', CAST(s.extracted_at AS DATE), s.date) AS days_ahead, '{m}' AS measure,
   COUNT(*) AS pairs, AVG(ABS(s.{m} - o.{m})) AS mean_abs_error
 FROM silver_forecasts s JOIN dim_cities c ON s.city = c.city_name
-JOIN ({_LAST_REPORTS_SQL}) o ON o.city_id = c.city_id AND o.observed_date = s.date
+JOIN ({LAST_REPORTS_SQL}) o ON o.city_id = c.city_id AND o.observed_date = s.date
 WHERE isfinite(s.{m}) AND isfinite(o.{m}) GROUP BY 1"""
     for m in COMPARED
 )
@@ -135,7 +139,7 @@ ALERT_VERIFICATION_SQL = f"""
 SELECT date_diff('day', CAST(s.extracted_at AS DATE), s.date) AS days_ahead, s.risk_level AS forecast_level,
   {level_sql(score_sql(*[f'o.{m}' for m in SCORED]))} AS observed_level, COUNT(*) AS forecasts
 FROM ({GOLD_FROM_SILVER_SQL}) s JOIN dim_cities c ON s.city = c.city_name
-JOIN ({_LAST_REPORTS_SQL}) o ON o.city_id = c.city_id AND o.observed_date = s.date
+JOIN ({LAST_REPORTS_SQL}) o ON o.city_id = c.city_id AND o.observed_date = s.date
 WHERE {' AND '.join(f'NOT isnan(o.{m})' for m in SCORED)} GROUP BY 1, 2, 3
 """
 

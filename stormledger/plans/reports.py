@@ -14,13 +14,17 @@ from stormledger.operators import (
     flatten,
     gold,
     history,
+    measured,
     outlook,
+    places,
     quality,
     responses,
     revisions,
     rollups,
     star,
+    storms,
 )
+from stormledger.session import work_dir
 from stormledger.sources.tables import read_table
 
 # The saved selection applied by ``filtered_forecast_view``: every city, the
@@ -241,3 +245,23 @@ def alert_verification(spark, d):
 
 def regional_risk_summary(spark, d):
     return outlook.regional_risk_summary(_t(spark, d, "fact_weather_forecasts"), _t(spark, d, "dim_cities"), _t(spark, d, "city_registry"))
+
+
+def record_forecasts(spark, d):
+    return measured.record_forecasts(_t(spark, d, "fact_weather_forecasts"), _t(spark, d, "dim_cities"), _t(spark, d, "observed_weather"))
+
+
+def bias_correction_backtest(spark, d):
+    """Writes every corrected forecast and returns what the corrections gained."""
+    forecasts = outlook.forecast_measures(_t(spark, d, "bronze_forecasts"))
+    folder = work_dir(spark, "corrected-forecasts")
+    measured.corrected_forecasts(forecasts, _t(spark, d, "dim_cities"), _t(spark, d, "observed_weather")).write.mode("overwrite").parquet(folder)
+    return measured.correction_gain(spark.read.parquet(folder))
+
+
+def resolve_fetched_places(spark, d):
+    return places.resolve_fetched_places(_t(spark, d, "bronze_forecasts"), _t(spark, d, "city_registry"))
+
+
+def storm_events(spark, d):
+    return storms.storm_events(_t(spark, d, "fact_weather_forecasts"), _t(spark, d, "dim_cities"))
