@@ -12,7 +12,9 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -30,8 +32,10 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
 _ASIDE = frozenset("nav footer aside form button head menu dialog".split())
 _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs"
-    " sidebar footer comment comments disqus cookie cookies consent notice newsletter subscribe share sharing social related popup modal widget".split()
+    " sidebar footer comment comments replies respond disqus cookie cookies consent notice newsletter subscribe share sharing social related popup modal widget".split()
 )
+#: Those that name a topic as often as a box of links: inside an article, such an element goes only if its text is thin.
+_HINTS = frozenset("share sharing social related menu widget".split())
 _CONTENT = frozenset("html body article main".split())
 #: An opening tag ends an open element of these kinds first.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -46,6 +50,9 @@ class _Element:
     #: Its pieces of text are those from ``first`` up to ``end``.
     first: int
     end: int = 0
+    #: The elements in it are those up to this number.
+    last: int = 0
+    hinted: bool = False
     chars: int = 0
     tags: int = 1
     link_chars: int = 0
@@ -57,27 +64,28 @@ def _chars(text: str) -> int:
     return len("".join(text.split()))
 
 
-def _is_aside(tag: str, attributes: str, in_content: bool) -> bool:
-    if tag in _ASIDE or tag == "header" and not in_content:
-        return True
+def _aside_words(tag: str, attributes: str) -> set[str]:
+    """The words in the names of an element that say it is no main text."""
     if tag in _CONTENT or "=" not in attributes:
-        return False
+        return set()
     names = " ".join(map("".join, _NAMES.findall(attributes))).lower().split()
     words = [re.split(r"[^a-z]+", name) for name in names]
-    return any(w[0] not in ("has", "with", "no") and not _ASIDE_WORDS.isdisjoint(w) for w in words)
+    return {x for w in words if w[0] not in ("has", "with", "no") for x in w if x in _ASIDE_WORDS}
 
 
 def _parse(page: str) -> tuple[list[_Element], list[str | None]]:
     """Elements in page order, and the pieces of text; None parts two blocks."""
     elements, pieces = [_Element("body", -1, 0)], []
     open_, skipped = [0], 0  # skipped: how many open elements there were when an aside began
+    tags = Counter(["body"])  # of the open elements
     at = 0
 
     def close(depth: int) -> None:
         nonlocal skipped
         while len(open_) > depth:
             element = elements[open_.pop()]
-            element.end = len(pieces)
+            element.end, element.last = len(pieces), len(elements)
+            tags[element.tag] -= 1
             if element.tag not in _INLINE:
                 pieces.append(None)
         if skipped and len(open_) < skipped:
@@ -95,9 +103,8 @@ def _parse(page: str) -> tuple[list[_Element], list[str | None]]:
         if not tag or tag in ("html", "body"):
             continue
         if m[2]:
-            depth = next((d for d in range(len(open_) - 1, 0, -1) if elements[open_[d]].tag == tag), 0)
-            if depth:
-                close(depth)
+            if tags[tag]:
+                close(next(d for d in range(len(open_) - 1, 0, -1) if elements[open_[d]].tag == tag))
             continue
         if tag in _VOID:
             if not skipped:
@@ -107,22 +114,51 @@ def _parse(page: str) -> tuple[list[_Element], list[str | None]]:
         if tag not in _INLINE:
             # A new block ends an open paragraph, and a new item the item before it.
             ends = {"p"} | _ENDS.get(tag, set())
-            for d in range(len(open_) - 1, 0, -1):
+            for d in range(len(open_) - 1, 0, -1) if any(tags[t] for t in ends) else ():
                 if elements[open_[d]].tag in ends:
                     close(d)
+                    if not any(tags[t] for t in ends):
+                        break
                 elif elements[open_[d]].tag in _LISTS:
                     break
             if not skipped:
                 pieces.append(None)
+        in_content = tags["article"] + tags["main"] > 0
         elements.append(_Element(tag, open_[-1], len(pieces)))
         open_.append(len(elements) - 1)
-        if not skipped and _is_aside(tag, m[4] or "", any(elements[i].tag in ("article", "main") for i in open_[:-1])):
-            skipped = len(open_)
+        tags[tag] += 1
+        if not skipped:
+            words = _aside_words(tag, m[4] or "")
+            if tag in _ASIDE or tag == "header" and not in_content or words and not (in_content and words <= _HINTS):
+                skipped = len(open_)
+            elements[-1].hinted = bool(words)
     text(page[at:])
     close(0)
     return elements, pieces
 
 
+def _cut_thin(elements: list[_Element], pieces: list[str | None]) -> None:
+    """Empties the hinted elements that are thinner than the page or mostly links."""
+    linked: list[bool] = []
+    for e in elements:
+        linked.append(e.tag == "a" or e.parent >= 0 and linked[e.parent])
+    chars = [0, *accumulate(e.chars for e in elements)]
+    plain = [0, *accumulate(0 if a else e.chars for e, a in zip(elements, linked, strict=True))]
+    least = plain[-1] / len(elements)
+    at = 0
+    while at < len(elements):
+        e = elements[at]
+        if e.hinted:
+            own = plain[e.last] - plain[at]
+            if own < least * (e.last - at) or 2 * own < chars[e.last] - chars[at]:
+                pieces[e.first : e.end] = [None] * (e.end - e.first)
+                for inner in elements[at : e.last]:
+                    inner.chars = 0
+                at = e.last
+                continue
+        at += 1
+
+
 def _inner_parts(elements: list[_Element], pieces: list[str | None], i: int, around: set[int]) -> list[tuple[int, _Element]]:
     """The blocks in an element and, numbered -1, the runs of text between them, in page order."""
     found, e = [], elements[i]
@@ -176,6 +212,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     elements, pieces = _parse(page)
+    _cut_thin(elements, pieces)
     for i in range(len(elements) - 1, -1, -1):
         e = elements[i]
         if e.tag == "a":
