@@ -293,12 +293,12 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     members = profiles.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
     places = stored(_places(profiles).withColumn("part", F.col("class")))
-    links = tested = None
+    links = parts = tested = None
     exhaustive, open_pairs = False, float("inf")
     while not exhaustive:
         # Classes of one part are known to be connected; only pairs across parts are open.
-        parts = places.groupBy("shingle", "part").agg(F.count("*").alias("k"), F.min("order").alias("least"))
-        buckets = parts.groupBy("shingle").agg(F.sum("k").alias("k"), F.sum(F.col("k").cast("double") * F.col("k")).alias("within"), F.count("*").alias("parts"), F.min("least").alias("least")).where("parts > 1")
+        open_parts = places.groupBy("shingle", "part").agg(F.count("*").alias("k"), F.min("order").alias("least"))
+        buckets = open_parts.groupBy("shingle").agg(F.sum("k").alias("k"), F.sum(F.col("k").cast("double") * F.col("k")).alias("within"), F.count("*").alias("parts"), F.min("least").alias("least")).where("parts > 1")
         size = buckets.agg(F.sum("k").alias("rows"), F.sum((F.col("k").cast("double") * F.col("k") - F.col("within")) / 2).alias("pairs")).first()
         if not size.rows:
             break
@@ -313,13 +313,16 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         tested = pairs if tested is None else tested.union(pairs)
         new = stored(_links(pairs, texts, members, words, similarity))
-        links = new if links is None else links.union(new)
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            parts = stored(components(links).toDF("class", "part"))
         if not exhaustive:
-            places = places.where("order <> least").drop("part", "least").join(components(links).toDF("class", "part"), "class", "left")
-            places = stored(places.withColumn("part", F.coalesce("part", "class")))
+            places = places.where("order <> least").drop("least")
+            if parts is not None:
+                places = places.drop("part").join(parts, "class", "left").withColumn("part", F.coalesce("part", "class"))
+            places = stored(places)
 
     rows = profiles.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "class")
-    parts = stored(components(links).toDF("class", "part")) if links is not None else None
     if count:
         others = None
         if parts is not None:
