@@ -8,8 +8,9 @@ Arrow-batched Python step sees each name once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stormledger.functions import scoring
 from stormledger.functions.geo import haversine_km
@@ -17,25 +18,34 @@ from stormledger.functions.text import name_key, nfc, trim_space_tab
 from stormledger.operators.gold import level_sql, score_sql
 
 
+def _plain_zeros(value: Column, kind: T.DataType) -> Column:
+    """``value`` with 0.0 in place of -0.0, in the fields of structs too, since both are equal but not written alike."""
+    if isinstance(kind, T.DoubleType):
+        return value + F.lit(0.0)
+    if isinstance(kind, T.StructType):
+        for field in kind.fields:
+            if isinstance(field.dataType, (T.DoubleType, T.StructType)):
+                value = value.withField(field.name, _plain_zeros(value[field.name], field.dataType))
+    return value
+
+
 def duplicate_bronze_fetches(bronze: DataFrame) -> DataFrame:
     """Bronze rows stored more than once, equal in every field.
 
-    Stage one counts a 2 x 64-bit fingerprint of each row, which shuffles only
-    the fingerprints; stage two groups the few candidate rows on their full
-    content, so the result is exact even if fingerprints collide.
+    City and fetch time are compared as they are, all other fields by the
+    SHA-256 digest of their JSON text.  So no payload is shuffled, however many
+    rows have copies.  A 64-bit hash of the same fields goes with it, because
+    JSON text does not tell apart bytes that are not valid UTF-8.
     """
-    cols = bronze.columns
-    norm = [F.col(c) + F.lit(0.0) if dict(bronze.dtypes)[c] == "double" else F.col(c) for c in cols]
-    fp = bronze.select(
-        "*", F.xxhash64(*norm).alias("_h1"), F.hash(*norm).alias("_h2")
-    )
-    repeated = fp.groupBy("_h1", "_h2").count().where(F.col("count") > 1).select("_h1", "_h2")
-    candidates = fp.join(repeated, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+    shown = ["city", "extracted_at"]
+    rest = [_plain_zeros(F.col(f.name), f.dataType).alias(f.name) for f in bronze.schema.fields if f.name not in shown]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*rest)), 256))
     return (
-        candidates.groupBy(*cols)
+        bronze.select(*shown, digest.alias("_digest"), F.xxhash64(*rest).alias("_hash"))
+        .groupBy(*shown, "_digest", "_hash")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select("city", "extracted_at", "copies")
+        .select(*shown, "copies")
     )
 
 
