@@ -2,8 +2,9 @@
 
 CSV keeps text exactly: white space is not trimmed on write, quotes are
 escaped by doubling, timestamps carry microseconds, and on read columns are
-bound by header name, not by position.  A layer's writer replaces what an
-earlier run left in its folder, so a stage can run every day.
+bound by header name, not by position.  CSV layers are compressed, since their
+text is many times larger than the tables it comes from.  A layer's writer
+replaces what an earlier run left in its folder, so a stage can run every day.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
+# A compressed file is read by one task, so files are cut after so many rows.
+CSV_FILE_ROWS = 2_000_000
 # A null marker that no text contains, so that only unquoted empty fields
 # (which the parser itself reports as missing) read as null.
 NEVER_TEXT = "\u0000"
@@ -38,7 +41,8 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    """Writes gzip-compressed CSV files with a header each."""
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS, compression="gzip", maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
 
 
 def csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8") -> list[str]:

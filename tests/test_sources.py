@@ -96,6 +96,19 @@ def test_silver_csv_round_trip_is_exact(spark, tmp_path):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
 
 
+def test_csv_layers_are_small_and_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 4000)
+    day = "make_date(2025, 1, 1 + cast(id % 28 as int))"
+    df = spark.range(0, 10000, 1, 1).selectExpr("concat('City ', id % 50) city", f"{day} date", "id % 40 / 10 rain", "timestamp_ntz'2025-01-01 06:00:00' at")
+    path = tmp_path / "layer"
+    files.write_csv(df, str(path))
+    written = [f.stat().st_size for f in path.glob("part-*")]
+    text = df.selectExpr("sum(length(concat_ws(',', *)) + 1)").first()[0]
+    assert len(written) == 3 and 4 * sum(written) < text
+    back = spark.read.schema(df.schema).options(**files.CSV_READ_OPTIONS).csv(str(path))
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_bronze_json_lines_round_trip(spark, tmp_path):
     body = {"latitude": 1.0, "daily": {"time": ["2025-01-01", "2025-01-02"],
             "temperature_2m_max": [12.5, "n/a"], "weather_code": [3]}}
