@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,11 +22,12 @@ from stormledger.llm.text_arrays import mix
 #: Characters worked on at once.
 BLOCK = 400_000
 #: Bits that name a slot of the table of known words, and ids it may hold before it starts anew.
-SLOT_BITS = 21
+SLOT_BITS = 22
 KNOWN_IDS = 8_000_000
 
 WHITE, SPACE, LETTER, NUMBER, OTHER, END = range(6)
 _STEP = 0x9E3779B97F4A7C15
+_STEP_BACK = pow(_STEP, -1, 1 << 64)
 #: A place where a word surely ends, so that a long text may be cut there.
 _SAFE_CUT = re.compile("[a-z](?= [a-z])")
 
@@ -93,12 +95,12 @@ class ByteEncoder:
     def __init__(self, path: str, plain: bool = False):
         library = Tokenizer.from_file(path)
         self.tokenize = library.model.tokenize
-        self.letters = str.maketrans({chr(b): letter for b, letter in enumerate(byte_letters())})
+        self.letters = np.array([ord(letter) for letter in byte_letters()], dtype="<u2")
         self.size = library.get_vocab_size()
         self.added = {} if plain else {t.content: i for i, t in library.get_added_tokens_decoder().items()}
         self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")").split if self.added else lambda text: [text]
         self.texts = [library.id_to_token(i) or "" for i in range(self.size)]
-        self.powers = np.ones(1, dtype=np.uint64)
+        self.powers = self.inverses = np.ones(1, dtype=np.uint64)
         self._forget()
 
     def _forget(self) -> None:
@@ -152,10 +154,11 @@ class ByteEncoder:
         ends = np.cumsum([len(part) + 1 for _, part, _ in block]) - 1
         at = word_starts(points, ends)
         lengths = np.diff(at, append=len(points))
-        if lengths.max() > len(self.powers):
-            self.powers = np.cumprod(np.full(2 * lengths.max(), _STEP, dtype=np.uint64))
-        inside = np.arange(len(points)) - np.repeat(at, lengths)
-        hashes = mix(np.add.reduceat((points + np.uint64(1)) * self.powers[inside], at) + lengths.astype(np.uint64)) | np.uint64(1)
+        if len(points) > len(self.powers):
+            self.powers, self.inverses = (np.cumprod(np.full(len(points) + BLOCK, step, dtype=np.uint64)) for step in (_STEP, _STEP_BACK))
+        # Characters are weighed by their place in the block; the inverse of a word's own place makes its sum the same anywhere.
+        sums = np.add.reduceat((points + np.uint64(1)) * self.powers[: len(points)], at) * self.inverses[at]
+        hashes = mix(sums + lengths.astype(np.uint64)) | np.uint64(1)
 
         slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         places, sizes = self.places[slots], self.sizes[slots]
@@ -168,7 +171,7 @@ class ByteEncoder:
         if len(new):
             _, first, same = np.unique(hashes[new], return_index=True, return_inverse=True)
             first = new[first]
-            found = [self._word(joined[a : a + n]) for a, n in zip(at[first].tolist(), lengths[first].tolist(), strict=True)]
+            found = self._words([joined[a : a + n] for a, n in zip(at[first].tolist(), lengths[first].tolist(), strict=True)])
             found_sizes = np.array([len(x) for x in found])
             found_places = self._keep([i for x in found for i in x]) + np.cumsum(found_sizes) - found_sizes
             places[new], sizes[new] = found_places[same], found_sizes[same]
@@ -177,8 +180,12 @@ class ByteEncoder:
         before = np.cumsum(sizes) - sizes
         return self.known[np.repeat(places - before, sizes) + np.arange(sizes.sum())]
 
-    def _word(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenize(word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters))]
+    def _words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word, as the library finds them."""
+        encoded = [word.encode("utf-8", "surrogatepass") for word in words]
+        letters = self.letters[np.frombuffer(b"".join(encoded), dtype=np.uint8)].tobytes().decode("utf-16-le")
+        ends = list(accumulate(map(len, encoded), initial=0))
+        return [[t.id for t in self.tokenize(letters[low:high])] for low, high in pairwise(ends)]
 
 
 @lru_cache(maxsize=2)

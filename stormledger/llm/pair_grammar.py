@@ -19,6 +19,7 @@ SPREAD = 100
 #: Rounds end when one replaces less than 1/GAIN of the symbols.
 GAIN = 30
 _TABLE_BITS = 20
+_LAST = 1 << 31
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
@@ -83,14 +84,14 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[Gramma
 
     ``ends`` are the ends of sequences; none may be empty, and no symbol spans two of them.
     """
+    # The last symbol of a sequence has _LAST added, which makes its pair with the next one negative.
     symbols = ids.astype(np.int64)
-    closed = np.zeros(len(symbols), dtype=bool)
-    closed[ends - 1] = True
+    symbols[ends - 1] |= _LAST
     grammar = Grammar(vocabulary, *np.empty((3, 0), dtype=np.int64))
     replaced = len(symbols)
     while replaced * GAIN > len(symbols):
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        pairs[closed[:-1]] = -1
+        pairs = symbols[:-1] << 32
+        pairs |= symbols[1:] & ~_LAST
         chosen = _frequent(pairs)
         if not len(chosen):
             break
@@ -101,24 +102,25 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[Gramma
         at = np.flatnonzero(chosen[rule] == pairs)
         rule = rule[at]
         # Of pairs that overlap one after another, every second one is replaced.
-        order = np.arange(len(at))
-        chain = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) == 1, 0, order))
-        taken = (order - chain) % 2 == 0
+        order = np.arange(len(at), dtype=np.int32)
+        chain = order.copy()
+        chain[1:][at[1:] - at[:-1] == 1] = 0
+        taken = (order - np.maximum.accumulate(chain)) & 1 == 0
         at, rule = at[taken], rule[taken]
         used = np.bincount(rule, minlength=len(chosen)) >= LEAST
         if not used.any():
             break
-        at, rule = at[used[rule]], rule[used[rule]]
+        enough = used[rule]
+        at, rule = at[enough], rule[enough]
         chosen = chosen[used]
         first = vocabulary + len(grammar.left)
         replaced = len(at)
-        symbols[at] = first + (np.cumsum(used) - 1)[rule]
-        closed[at] = closed[at + 1]
+        symbols[at] = (first + np.cumsum(used) - 1)[rule] | symbols[at + 1] & _LAST
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
-        symbols, closed = symbols[keep], closed[keep]
+        symbols = symbols[keep]
         left, right = chosen >> 32, chosen & 0xFFFFFFFF
         sizes = grammar.lengths(left) + grammar.lengths(right)
         grammar = Grammar(vocabulary, *(np.concatenate(x) for x in ((grammar.left, left), (grammar.right, right), (grammar.sizes, sizes))))
-    return grammar, symbols, np.flatnonzero(closed) + 1
+    return grammar, symbols & ~_LAST, np.flatnonzero(symbols & _LAST) + 1
 

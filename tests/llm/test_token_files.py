@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -71,3 +72,15 @@ def test_files_give_back_every_document(spark, tmp_path, monkeypatch):
 def test_no_documents(spark, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "t"))
     assert read_token_files(spark, str(tmp_path / "t")).count() == 0
+
+
+@needs_tokenizer
+def test_known_words_are_rarely_encoded_again():
+    encode = ByteEncoder(default_tokenizer())
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(w) for w in islice(product(letters, repeat=4), 200_000)]  # made up for the test
+    encode.encode([" ".join(words)])
+    asked, tokenize = [], encode.tokenize
+    encode.tokenize = lambda word: asked.append(word) or tokenize(word)
+    encode.encode([" ".join(words[::-1])])
+    assert len(asked) < 0.035 * len(words)
