@@ -18,25 +18,25 @@ CHUNK = 1 << 16
 SLICE = 1_000_000
 
 
-def summed_buckets(rows: DataFrame, buckets: int, indices: Callable[[pa.RecordBatch], Iterator[np.ndarray]], finish: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def summed_buckets(rows: DataFrame, buckets: int, indices: Callable[[pa.RecordBatch], Iterator[np.ndarray]], finish: Callable[[np.ndarray], np.ndarray], kind: type[np.unsignedinteger] = np.uint32) -> np.ndarray:
     """How often each bucket is named by ``indices`` of the batches of ``rows``.
 
     ``finish`` turns a chunk of counts into what the caller keeps of them, for
     example into coarser numbers.  Its result, as long as the chunk, is what
-    is collected.
+    is collected.  A task counts each bucket as far as ``kind`` goes.
     """
     size = min(buckets, CHUNK)
     empty = finish(np.zeros(1, dtype=np.int64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(buckets, dtype=np.uint32)
+        total = np.zeros(buckets, dtype=kind)
         some = False
         for batch in batches:
             for found in indices(batch):
                 some = some or len(found) > 0
                 for low in range(0, len(found), SLICE):
                     at, n = np.unique(found[low : low + SLICE], return_counts=True)
-                    total[at] += n.astype(np.uint32)
+                    total[at] = np.minimum(total[at] + n, np.iinfo(kind).max)
         for chunk in range(buckets // size if some else 0):
             part = total[chunk * size : (chunk + 1) * size]
             if part.any():
@@ -46,7 +46,7 @@ def summed_buckets(rows: DataFrame, buckets: int, indices: Callable[[pa.RecordBa
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.uint32)
+                found = np.frombuffer(zlib.decompress(counts.as_py()), dtype=kind)
                 totals[chunk] = totals[chunk] + found if chunk in totals else found.astype(np.int64)
         for chunk in sorted(totals):
             yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int32()), "counts": [finish(totals[chunk]).tobytes()]})
@@ -62,18 +62,24 @@ def summed_buckets(rows: DataFrame, buckets: int, indices: Callable[[pa.RecordBa
 FILTER_BITS = 24
 
 
-def filter_bucket(hashes: np.ndarray) -> np.ndarray:
+def _filter_bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
+def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` the filter ``bits`` lets pass."""
+    bucket = _filter_bucket(hashes)
+    return (bits[bucket >> 3] >> (7 - (bucket & 7)) & 1).astype(bool)
+
+
 def hash_filter(hashes: DataFrame) -> np.ndarray:
-    """Which buckets the one column of 64-bit hashes falls into.
+    """Which buckets the one column of 64-bit hashes falls into, a bit for each (see ``passes``).
 
     Rows outside these buckets need not be shuffled to a join with ``hashes``.
     The filter has a fixed size; more hashes let more rows pass, none gets lost.
     """
 
     def indices(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield filter_bucket(batch.column(0).to_numpy())
+        yield _filter_bucket(batch.column(0).to_numpy())
 
-    return summed_buckets(hashes, 1 << FILTER_BITS, indices, lambda n: n > 0)
+    return np.packbits(summed_buckets(hashes, 1 << FILTER_BITS, indices, lambda n: n > 0, np.uint8))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.bucket_counts import SLICE, filter_bucket, hash_filter, summed_buckets
+from stormledger.llm.bucket_counts import SLICE, hash_filter, passes, summed_buckets
 from stormledger.llm.text_arrays import hash_words, text_blocks, window_hashes
 from stormledger.llm.text_rows import rows_of
 from stormledger.operators.components import components
@@ -130,7 +130,7 @@ def _places(profiles: DataFrame) -> DataFrame:
         for batch in batches:
             sizes = np.diff(batch.column(3).offsets.to_numpy())
             found = batch.column(3).flatten().to_numpy()
-            keep = np.flatnonzero(passing.value[filter_bucket(found)])
+            keep = np.flatnonzero(passes(passing.value, found))
             row = pa.array(np.repeat(np.arange(len(sizes)), sizes)[keep])
             place = (np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[keep]
             yield pa.RecordBatch.from_arrays([*(batch.column(k).take(row) for k in range(3)), pa.array(place), pa.array(found[keep])], ["class", "order", "n", "place", "shingle"])
@@ -147,7 +147,7 @@ def _whole_sets(classes: DataFrame, texts: DataFrame, members: DataFrame, words:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            mask = passing.value[filter_bucket(batch.column(0).to_numpy())]
+            mask = passes(passing.value, batch.column(0).to_numpy())
             for _, part in text_blocks(batch.column(1).filter(pa.array(mask)).to_pylist()):
                 sets = {_class(x): x.tobytes() for x in _sets([t.decode("utf-8", "surrogatepass") for t in part], words) if len(x)}
                 new = sorted(sets.keys() - seen)

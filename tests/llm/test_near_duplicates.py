@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from stormledger.llm import near_duplicates
+from stormledger.llm.bucket_counts import hash_filter, passes
 from stormledger.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 
 
@@ -108,3 +110,13 @@ def test_link_counts_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), count="n").collect()
     assert {r.doc_id: r.n for r in found} == wanted and len(found) == len(rows)
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected(rows)
+
+
+def test_a_hash_filter_is_small_and_loses_nothing(spark):
+    rows = spark.range(3000).selectExpr("xxhash64(id % 1000) as hash").coalesce(2)
+    rows = rows.union(spark.range(512).selectExpr("xxhash64(-1L) as hash").coalesce(1))  # one bucket named very often
+    found = hash_filter(rows)
+    inside = np.array([r.hash for r in rows.collect()])
+    outside = np.array([r[0] for r in spark.range(5000, 9000).selectExpr("xxhash64(id)").collect()])
+    assert found.nbytes == 1 << 21
+    assert passes(found, inside).all() and passes(found, outside).mean() < 0.01
