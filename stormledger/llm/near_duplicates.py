@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.llm.bucket_counts import SLICE, hash_filter, passes, summed_buckets
@@ -38,19 +38,34 @@ RANK_BITS = 24
 #: Shingles in a block of classes that one task compares with another block; a class counts as ``CLASS`` more.
 BLOCK = 1 << 18
 CLASS = 256
+#: Texts of a batch that are Python strings at once.
+ROWS = 256
+#: So many smaller shared shingles of a class tell whether a pair was found before.
+BEFORE = 8
 
 
-def _sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
+def _blocks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """``texts`` in encoded blocks; few of them are Python strings at any time."""
+    for low in range(0, len(texts), ROWS):
+        for _, block in text_blocks(texts.slice(low, ROWS).to_pylist()):
+            yield block
+
+
+def _block_sets(block: list[bytes], words: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, sorted; one shingle of all words if there are fewer than ``words``."""
-    for _, block in text_blocks(texts):
-        hashes, bounds, _, _ = hash_words(block, lower=True)
-        shingles = window_hashes(hashes, words)
-        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
-            if high - low >= words:
-                found = np.sort(shingles[low : high - words + 1])
-                yield found[np.concatenate(([True], found[1:] != found[:-1]))]
-            else:
-                yield window_hashes(hashes[low:high], high - low) if high > low else hashes[:0]
+    hashes, bounds, _, _ = hash_words(block, lower=True)
+    shingles = window_hashes(hashes, words)
+    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+        if high - low >= words:
+            found = np.sort(shingles[low : high - words + 1])
+            yield found[np.concatenate(([True], found[1:] != found[:-1]))]
+        else:
+            yield window_hashes(hashes[low:high], high - low) if high > low else hashes[:0]
+
+
+def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    for block in _blocks(texts):
+        yield from _block_sets(block, words)
 
 
 def _class(shingles: np.ndarray) -> int:
@@ -68,7 +83,7 @@ def shingle_ranks(texts: DataFrame, words: int = WORDS) -> np.ndarray:
 
     def indices(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         found, size = [], 0
-        for shingles in _sets(batch.column(0).to_pylist(), words):
+        for shingles in _sets(batch.column(0), words):
             found.append(_bucket(shingles))
             size += len(shingles)
             if size > SLICE:
@@ -90,7 +105,7 @@ def _profiles(texts: DataFrame, ranks, words: int, similarity: int) -> DataFrame
         seen: set[int] = set()  # a class hands on its shingles once a task, however many copies it has
         for batch in batches:
             n, classes, orders, prefixes = [], [], [], []
-            for shingles in _sets(batch.column(2).to_pylist(), words):
+            for shingles in _sets(batch.column(2), words):
                 size = len(shingles)
                 n.append(size)
                 name = _class(shingles) if size else None
@@ -148,8 +163,8 @@ def _whole_sets(classes: DataFrame, texts: DataFrame, members: DataFrame, words:
         seen: set[int] = set()
         for batch in batches:
             mask = passes(passing.value, batch.column(0).to_numpy())
-            for _, part in text_blocks(batch.column(1).filter(pa.array(mask)).to_pylist()):
-                sets = {_class(x): x.tobytes() for x in _sets([t.decode("utf-8", "surrogatepass") for t in part], words) if len(x)}
+            for block in _blocks(batch.column(1).filter(pa.array(mask))):
+                sets = {_class(x): x.tobytes() for x in _block_sets(block, words) if len(x)}
                 new = sorted(sets.keys() - seen)
                 seen.update(new)
                 yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array([sets[c] for c in new], pa.binary())], ["class", "shingles"])
@@ -179,12 +194,29 @@ def _links(pairs: DataFrame, texts: DataFrame, members: DataFrame, words: int, s
     return pairs.join(x, "a").join(y, "b").select("a", "b", "of_a", "of_b").mapInArrow(verify, "a long, b long")
 
 
-def _candidates(found: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b, common, lacking) of classes ``found`` on shared shingles; too few are common if they are ``lacking``."""
-    # What two sets share lies in both prefixes or behind the prefix of one of them.
-    behind = f"(({similarity} * greatest(x.n, y.n) + 99) div 100 - 1)"
-    lacking = F.expr(f"{similarity} * (x.n + y.n) - {100 + similarity} * {behind}")
-    return found.groupBy(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).agg(F.count("*").alias("common"), F.max(lacking).alias("lacking"))
+def _with_typical(places: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) of each shingle's most typical class with its other classes, across parts."""
+    found = places.select(F.col("typical").alias("x"), F.struct("class", "order", "n", "place", "part").alias("y"))
+    return _pairs(found.where(f"x.class <> y.class and x.part <> y.part and {_possible(similarity)}"))
+
+
+def _across_parts(places: DataFrame, similarity: int) -> DataFrame:
+    """All pairs (a, b) of classes that share a shingle and lie in different parts.
+
+    Similar classes share many shingles, but one is enough to find them.  So
+    every class knows the last shared shingles before each of its own, and a
+    pair that has one of those in common is left to it.  Within a shingle's
+    largest part nothing is compared.
+    """
+    last = Window.partitionBy("class").orderBy("place").rowsBetween(-BEFORE, -1)
+    places = stored(places.select("shingle", "class", "order", "n", "place", "part", "largest", F.collect_list("shingle").over(last).alias("before")))
+    x, y = places.where("part <> largest").alias("x"), places.alias("y")
+    once = "(y.part = y.largest or x.order < y.order) and not arrays_overlap(x.before, y.before)"
+    return _pairs(x.join(y, F.expr(f"x.shingle = y.shingle and x.part <> y.part and {_possible(similarity)} and {once}")))
+
+
+def _pairs(found: DataFrame) -> DataFrame:
+    return found.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
 
 
 def _linked(sets: list[np.ndarray], similarity: int) -> np.ndarray:
@@ -294,22 +326,20 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
 
     places = stored(_places(profiles).withColumn("part", F.col("class")))
     links = parts = tested = None
-    exhaustive, open_pairs = False, float("inf")
+    exhaustive, open_pairs = False, None
     while not exhaustive:
         # Classes of one part are known to be connected; only pairs across parts are open.
-        open_parts = places.groupBy("shingle", "part").agg(F.count("*").alias("k"), F.min("order").alias("least"))
-        buckets = open_parts.groupBy("shingle").agg(F.sum("k").alias("k"), F.sum(F.col("k").cast("double") * F.col("k")).alias("within"), F.count("*").alias("parts"), F.min("least").alias("least")).where("parts > 1")
-        size = buckets.agg(F.sum("k").alias("rows"), F.sum((F.col("k").cast("double") * F.col("k") - F.col("within")) / 2).alias("pairs")).first()
+        open_parts = places.groupBy("shingle", "part").agg(F.count("*").alias("k"), F.min(F.struct("order", "class", "n", "place", "part")).alias("typical"))
+        shingles = open_parts.groupBy("shingle").agg(F.sum("k").alias("k"), F.sum(F.col("k").cast("double") * F.col("k")).alias("within"), F.count("*").alias("parts"), F.min("typical").alias("typical"), F.max_by("part", "k").alias("largest")).where("parts > 1")
+        places = stored(places.join(shingles.drop("parts"), "shingle"))
+        # Each class of a shingle adds its share of the shingle's open pairs.
+        size = places.agg(F.count("*").alias("rows"), F.sum((F.col("k") - F.col("within") / F.col("k")) / 2).alias("pairs")).first()
         if not size.rows:
             break
-        # Typical classes are asked first as long as that settles most of what is open.
-        exhaustive = size.pairs <= 10 * size.rows or size.pairs > open_pairs / 2
+        # Typical classes are asked first, and again as long as that settles most of what is open.
+        exhaustive = open_pairs is not None and (size.pairs <= 100 * size.rows or size.pairs > open_pairs / 2)
         open_pairs = size.pairs
-        places = stored(places.join(buckets.select("shingle", "least"), "shingle"))
-        x, y = places.alias("x"), places.alias("y")
-        found = (x if exhaustive else x.where("x.order = x.least")).join(y, F.expr(f"x.shingle = y.shingle and x.order < y.order and x.part <> y.part and {_possible(similarity)}"))
-        pairs = _candidates(found, similarity)
-        pairs = (pairs.where(f"{100 + similarity} * common >= lacking") if exhaustive else pairs).select("a", "b")
+        pairs = _across_parts(places, similarity) if exhaustive else _with_typical(places, similarity)
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         tested = pairs if tested is None else tested.union(pairs)
         new = stored(_links(pairs, texts, members, words, similarity))
@@ -317,7 +347,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
             links = new if links is None else links.union(new)
             parts = stored(components(links).toDF("class", "part"))
         if not exhaustive:
-            places = places.where("order <> least").drop("least")
+            places = places.where("class <> typical.class").select("shingle", "class", "order", "n", "place", "part")
             if parts is not None:
                 places = places.drop("part").join(parts, "class", "left").withColumn("part", F.coalesce("part", "class"))
             places = stored(places)

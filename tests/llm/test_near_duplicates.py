@@ -120,3 +120,19 @@ def test_a_hash_filter_is_small_and_loses_nothing(spark):
     outside = np.array([r[0] for r in spark.range(5000, 9000).selectExpr("xxhash64(id)").collect()])
     assert found.nbytes == 1 << 21
     assert passes(found, inside).all() and passes(found, outside).mean() < 0.01
+
+
+def test_near_copies_are_compared_with_a_typical_one(spark, monkeypatch):
+    """Comparing all pairs of a group takes work that grows with its square."""
+    compared = []
+
+    def links(pairs, *more, verify=near_duplicates._links):
+        compared.append(pairs.count())
+        return verify(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "_links", links)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*base[: 9 * i + 5], "changed", *base[9 * i + 6 :]])) for i in range(20)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 20
+    assert sum(compared) < 100  # there are 190 pairs
