@@ -1,7 +1,8 @@
 """Counts in a fixed number of buckets, over texts of any number.
 
-Every task counts in one array and hands on what it found in chunks; the
-chunks are added up by number.  What reaches the driver has a fixed size.
+Every task hands on the buckets it found, with their counts, in chunks; the
+chunks are added up by number.  So a task needs memory for one slice of what
+it reads, not for all buckets, and what reaches the driver has a fixed size.
 """
 
 from __future__ import annotations
@@ -18,36 +19,46 @@ CHUNK = 1 << 16
 SLICE = 1_000_000
 
 
-def summed_buckets(rows: DataFrame, buckets: int, indices: Callable[[pa.RecordBatch], Iterator[np.ndarray]], finish: Callable[[np.ndarray], np.ndarray], kind: type[np.unsignedinteger] = np.uint32) -> np.ndarray:
+def summed_buckets(rows: DataFrame, buckets: int, indices: Callable[[pa.RecordBatch], Iterator[np.ndarray]], finish: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """How often each bucket is named by ``indices`` of the batches of ``rows``.
 
     ``finish`` turns a chunk of counts into what the caller keeps of them, for
     example into coarser numbers.  Its result, as long as the chunk, is what
-    is collected.  A task counts each bucket as far as ``kind`` goes.
+    is collected.
     """
     size = min(buckets, CHUNK)
     empty = finish(np.zeros(1, dtype=np.int64))
 
+    def chunks(found: list[np.ndarray]) -> pa.RecordBatch:
+        at, n = np.unique(np.concatenate(found), return_counts=True)
+        bounds = np.searchsorted(at, np.arange(0, buckets + 1, size))
+        some = np.flatnonzero(np.diff(bounds))
+        counts = []
+        for chunk in some:
+            of = slice(bounds[chunk], bounds[chunk + 1])
+            steps = np.diff(at[of], prepend=chunk * size)
+            counts.append(zlib.compress(np.concatenate((steps, n[of])).astype(np.uint32).tobytes(), 1))
+        return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(counts, pa.binary())], ["chunk", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(buckets, dtype=kind)
-        some = False
+        waiting, n = [], 0
         for batch in batches:
             for found in indices(batch):
-                some = some or len(found) > 0
                 for low in range(0, len(found), SLICE):
-                    at, n = np.unique(found[low : low + SLICE], return_counts=True)
-                    total[at] = np.minimum(total[at] + n, np.iinfo(kind).max)
-        for chunk in range(buckets // size if some else 0):
-            part = total[chunk * size : (chunk + 1) * size]
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int32()), "counts": [zlib.compress(part.tobytes(), 1)]})
+                    waiting.append(found[low : low + SLICE])
+                    n += len(waiting[-1])
+                    if n >= SLICE:
+                        yield chunks(waiting)
+                        waiting, n = [], 0
+        if n:
+            yield chunks(waiting)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = np.frombuffer(zlib.decompress(counts.as_py()), dtype=kind)
-                totals[chunk] = totals[chunk] + found if chunk in totals else found.astype(np.int64)
+                steps, n = np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.uint32).reshape(2, -1)
+                totals.setdefault(chunk, np.zeros(size, dtype=np.int64))[np.cumsum(steps, dtype=np.int64)] += n
         for chunk in sorted(totals):
             yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int32()), "counts": [finish(totals[chunk]).tobytes()]})
 
@@ -82,4 +93,4 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
     def indices(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield _filter_bucket(batch.column(0).to_numpy())
 
-    return np.packbits(summed_buckets(hashes, 1 << FILTER_BITS, indices, lambda n: n > 0, np.uint8))
+    return np.packbits(summed_buckets(hashes, 1 << FILTER_BITS, indices, lambda n: n > 0))

@@ -2,12 +2,15 @@
 
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stormledger.llm import near_duplicates
-from stormledger.llm.bucket_counts import hash_filter, passes
+from stormledger.llm.bucket_counts import hash_filter, passes, summed_buckets
 from stormledger.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 
 
@@ -136,3 +139,32 @@ def test_near_copies_are_compared_with_a_typical_one(spark, monkeypatch):
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.component_id for r in found} == {0} and len(found) == 20
     assert sum(compared) < 100  # there are 190 pairs
+
+
+class LocalRows:
+    """Arrow batches that functions for tasks are applied to in this process."""
+
+    def __init__(self, batches):
+        self.batches = batches
+
+    def mapInArrow(self, function, schema):
+        return LocalRows(function(iter(self.batches)))
+
+    def repartition(self, column):
+        return self
+
+    def toLocalIterator(self):
+        for batch in self.batches:
+            yield from (SimpleNamespace(**row) for row in batch.to_pylist())
+
+
+def test_counting_takes_memory_for_what_is_found_not_for_all_buckets():
+    batches = [pa.RecordBatch.from_pydict({"at": np.arange(n) * 7}) for n in (3, 1000)]
+    tracemalloc.start()
+    try:
+        found = summed_buckets(LocalRows(batches), 1 << 24, lambda batch: iter([batch.column(0).to_numpy()]), lambda n: n.astype(np.uint8))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found[:22].tolist() == [2, *[0] * 6, 2, *[0] * 6, 2, *[0] * 6, 1] and found.sum() == 1003
+    assert peak < 2 * found.nbytes
